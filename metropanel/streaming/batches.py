@@ -1,0 +1,59 @@
+"""Per-batch output folders that become visible all at once.
+
+A micro-batch writes its rows to a staging folder made for this attempt and then
+renames it to ``batch_id=<n>``. A replayed batch (after a stop between the write
+and the checkpoint commit) finds its folder already in place and writes nothing,
+so no batch is lost or applied twice. Readers list only ``batch_id=`` folders.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from metropanel.streaming.common import HadoopPaths
+
+
+class BatchParts:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.paths = HadoopPaths(spark)
+
+    def part(self, batch_id: int) -> str:
+        return f"{self.root}/batch_id={batch_id:012d}"
+
+    def has(self, batch_id: int) -> bool:
+        return self.paths.exists(self.part(batch_id))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        if self.has(batch_id):
+            return
+        staging = f"{self.root}/_staging/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(staging)
+        self.paths.mkdirs(self.root)
+        if not self.paths.rename(staging, self.part(batch_id)):
+            # Another attempt committed this batch first; drop this attempt's copy.
+            self.paths.delete(staging)
+
+    def batch_ids(self) -> list[int]:
+        return sorted(
+            int(name.split("=", 1)[1]) for name in self.paths.children(self.root) if name.startswith("batch_id=")
+        )
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """All committed parts (only those before ``upto`` when given)."""
+        ids = [i for i in self.batch_ids() if upto is None or i < upto]
+        if not ids:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[self.part(i) for i in ids])
+
+    def read_last(self, upto: int) -> DataFrame:
+        """The newest committed part before ``upto`` (for snapshot-style state)."""
+        ids = [i for i in self.batch_ids() if i < upto]
+        if not ids:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.part(ids[-1]))
