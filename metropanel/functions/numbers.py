@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from metropanel.functions.text import strip
+
 # Prices as exported: '$' then digits with optional commas and decimals, optional K.
 PRICE_PATTERN = r"^\$[0-9,]*[0-9][0-9,]*(\.[0-9]+)?K?$"
 
@@ -32,13 +34,13 @@ def price_readable(col: Column | str) -> Column:
 
 def whole_number(col: Column | str) -> Column:
     """Trimmed text as a bigint; empty or not a whole number -> null."""
-    text = F.trim(_c(col))
+    text = strip(_c(col))
     return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("bigint"))
 
 
 def number(col: Column | str) -> Column:
     """Trimmed text as a double; absent, '-' or not numeric -> null."""
-    text = F.trim(_c(col))
+    text = strip(_c(col))
     return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 

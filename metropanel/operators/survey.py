@@ -12,17 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metropanel.functions.periods import make_month
-
-
-def _strip(col: Column) -> Column:
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+from metropanel.functions.text import strip
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop a trailing carriage return and remove runs of five spaces, left to right."""
     text = F.replace(F.regexp_replace("line", r"\r$", ""), F.lit("     "), F.lit(""))
     return lines.select("file_name", "line_no", "line", text.alias("text")).withColumn(
-        "blank", _strip(F.col("text")) == ""
+        "blank", strip(F.col("text")) == ""
     )
 
 
@@ -47,7 +44,7 @@ def headers_from(first_two: DataFrame) -> DataFrame:
     complete = first_two.where(F.col("bottom").isNotNull())
     top_fields = F.concat(F.split(F.col("top.text"), ",", -1), F.array(F.lit("")))
     bottom_fields = F.split(F.col("bottom.text"), ",", -1)
-    names = F.zip_with(bottom_fields, top_fields, lambda b, t: _strip(F.concat(b, F.lit(" "), t)))
+    names = F.zip_with(bottom_fields, top_fields, lambda b, t: strip(F.concat(b, F.lit(" "), t)))
     return complete.select(
         "file_name",
         F.col("bottom.line_no").alias("header_end"),
@@ -96,8 +93,3 @@ def file_period(file_name: Column | str) -> Column:
         col.rlike(monthly),
         make_month(F.regexp_extract(col, monthly, 1).cast("int") + 2000, F.regexp_extract(col, monthly, 2).cast("int")),
     ).when(col.rlike(annual), make_month(F.regexp_extract(col, annual, 1).cast("int"), F.lit(1)))
-
-
-def strip(col: Column | str) -> Column:
-    col = F.col(col) if isinstance(col, str) else col
-    return _strip(col)

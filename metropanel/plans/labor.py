@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metropanel.functions import codes
 from metropanel.functions.numbers import number, round_half_even
+from metropanel.functions.text import strip
 from metropanel.functions.periods import iso_date, month_start, year_period_month
 from metropanel.plans.markets import market_list
 from metropanel.sources.feeds import Feeds
@@ -14,12 +15,6 @@ from metropanel.sources.feeds import Feeds
 MEASURES = {"03": "rate", "04": "unemployed", "05": "employed", "06": "labor_force"}
 
 
-def strip(col: Column | str) -> Column:
-    """Remove surrounding white space, including tabs and carriage returns."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
-
-
 def labor_series_parse(raw: DataFrame) -> DataFrame:
     """Raw labor rows as clean text fields; ``short`` marks rows missing trailing fields."""
     year = strip("year")

@@ -16,11 +16,11 @@ from metropanel.operators.survey import (
     field,
     file_period,
     named_field,
-    strip,
     survey_data_lines,
 )
 from metropanel.schemas import PERMIT_COUNTS
 from metropanel.plans.population import population_history
+from metropanel.functions.text import strip
 from metropanel.sources.feeds import Feeds
 from metropanel.sources.tables import TableStore, publish_section, work_store
 
