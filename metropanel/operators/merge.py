@@ -13,5 +13,5 @@ def replace_keys(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     gives the same table.
     """
     batch_keys = batch.select(*keys).distinct()
-    kept = stored.join(batch_keys, keys, "left_anti")
+    kept = stored.join(batch_keys, keys, "left_anti").select(*stored.columns)
     return kept.unionByName(batch.select(*stored.columns))
