@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC periods, adaptive execution for shuffle sizing
@@ -47,12 +49,13 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and published tables.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Jobs never invent a machine-local folder: without a setting they stop.
+    directory). Only a local-mode session without a setting gets a fresh folder of its
+    own; on a cluster the jobs stop instead of writing to a machine-local folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        jsc_dir = spark.sparkContext.getCheckpointDir()
-        value = jsc_dir or None
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

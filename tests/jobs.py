@@ -1,6 +1,6 @@
 """Job functions by name, for the tests that run every job over a feed folder."""
 
-from metropanel.plans import coverage, demographics, housing, labor, markets, permits, population, sales, trends
+from metropanel.plans import coverage, demographics, housing, labor, markets, permits, population, report, sales, trends
 from metropanel.streaming import labor_rates, permit_lines, sales_revisions
 
 JOBS = {
@@ -65,4 +65,5 @@ JOBS = {
     "crosswalk_conflicts": housing.crosswalk_conflicts_job,
     "metric_long": housing.metric_long_job,
     "region_to_market": housing.region_to_market_job,
+    "market_report": report.market_report_job,
 }
