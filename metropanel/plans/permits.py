@@ -195,12 +195,14 @@ def permit_line_quarantine(lines: DataFrame) -> DataFrame:
         lambda p: p["n"].startswith("Units"),
     )
     bad_count = F.exists(unit_fields, lambda p: ~strip(p["v"]).rlike(r"^[+-]?\d+$") | p["v"].isNull())
-    first_copy = Window.partitionBy("file_name", "text").orderBy("line_no")
-    flagged = data.withColumn("copy", F.row_number().over(first_copy))
+    # First line number of every distinct text per file: an aggregate combines copies
+    # on the map side, and the join back is one a skewed-join split can divide.
+    first_copy = data.groupBy("file_name", "text").agg(F.min("line_no").alias("first_line_no"))
+    flagged = data.join(first_copy, ["file_name", "text"], "inner")
     reason = (
         F.when(F.size("fields") != F.col("header_fields"), F.lit("field_count"))
         .when(bad_count, F.lit("bad_count"))
-        .when(F.col("copy") > 1, F.lit("repeated"))
+        .when(F.col("line_no") > F.col("first_line_no"), F.lit("repeated"))
     )
     return flagged.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
 

@@ -123,11 +123,57 @@ class TableStore:
         if json.loads(self._read_text(final)).get("path") != commit["path"]:
             raise CommitConflict(f"version {commit['version']} of {name} was committed by another writer")
 
+    def publish_parts(self, df: DataFrame, name: str, part_col: str, info: dict | None = None) -> dict:
+        """Replace only the parts (values of ``part_col``) that ``df`` holds.
+
+        The new rows are written to a fresh folder, one sub-folder per part; the commit's
+        manifest maps every part to its folder, taking untouched parts from the previous
+        commit, so a batch rewrites only what it changes and readers still switch
+        versions atomically.
+        """
+        previous = self.latest(name)
+        version = (previous["version"] + 1) if previous else 1
+        data = f"{self.table_path(name)}/data-{version:08d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").partitionBy(part_col).parquet(data)
+        parts = dict(previous.get("parts", {})) if previous else {}
+        if self._exists(data):
+            for status in self._fs(data).listStatus(self._Path(data)):
+                leaf = status.getPath().getName()
+                if status.isDirectory() and leaf.startswith(f"{part_col}="):
+                    parts[leaf.split("=", 1)[1]] = f"{data}/{leaf}"
+        schema = T.StructType([f for f in df.schema.fields if f.name != part_col])
+        commit = {
+            "version": version,
+            "path": data,
+            "schema": schema.json(),
+            "partition_by": [],
+            "part_col": part_col,
+            "parts": parts,
+            "committed_at": time.time(),
+            "info": info or {},
+        }
+        self._commit(name, commit)
+        return commit
+
+    def read_parts(self, name: str, values: list[str] | None = None) -> DataFrame:
+        """The current rows of the given parts (all parts when ``values`` is None)."""
+        commit = self.latest(name)
+        if commit is None:
+            raise FileNotFoundError(f"table {name} has not been published under {self.root}")
+        schema = T.StructType.fromJson(json.loads(commit["schema"]))
+        parts = commit.get("parts", {})
+        paths = [path for value, path in sorted(parts.items()) if values is None or value in values]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
     def read(self, name: str) -> DataFrame:
         """The current version of a table, with the schema it was published with."""
         commit = self.latest(name)
         if commit is None:
             raise FileNotFoundError(f"table {name} has not been published under {self.root}")
+        if "parts" in commit:
+            return self.read_parts(name)
         schema = T.StructType.fromJson(json.loads(commit["schema"]))
         reader = self.spark.read.schema(schema)
         if commit["partition_by"]:

@@ -4,13 +4,15 @@ Each micro-batch is typed (untypable rows go to a quarantine part with their
 reason), reduced to its newest revision per key, and merged into the stored table
 with the same newest-wins rule. That rule is idempotent and ignores arrival order,
 so any split of the feed into batches, late revisions and exact repeats all end in
-the same table. The merged table is published as a new version whose commit records
-the batch id; a replayed batch sees its id committed and is skipped.
+the same table. The stored table is kept per month: a batch reads back and rewrites
+only the months it carries, and the new version's commit records the batch id, so a
+replayed batch sees its id committed and is skipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metropanel import schemas
@@ -33,17 +35,32 @@ QUARANTINE = T.StructType(
 )
 
 TABLE = "sales_current"
+PART = "month_part"
 
 
 def apply_sales_batch(spark: SparkSession, home: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch into the stored table, month by month.
+
+    Only the months the batch carries are read back and rewritten; the list of those
+    months is bounded by the calendar, so it is the one thing taken to the driver.
+    """
     store = TableStore(spark, home)
     committed = store.latest(TABLE)
     if committed and committed["info"].get("batch_id", -1) >= batch_id:
         return
     BatchParts(spark, f"{home}/quarantine", QUARANTINE).write(sales_quarantine(batch), batch_id)
-    incoming = newest_revisions(typed_rows(batch))
-    merged = newest_revisions(store.read(TABLE).unionByName(incoming)) if committed else incoming
-    store.publish(merged, TABLE, info={"batch_id": batch_id})
+    incoming = newest_revisions(typed_rows(batch)).persist()
+    try:
+        months = [r.part for r in incoming.select(F.date_format("month", "yyyy-MM").alias("part")).distinct().collect()]
+        if committed:
+            stored = store.read_parts(TABLE, months)
+            merged = newest_revisions(stored.unionByName(incoming))
+        else:
+            merged = incoming
+        keyed = merged.withColumn(PART, F.date_format("month", "yyyy-MM"))
+        store.publish_parts(keyed, TABLE, PART, info={"batch_id": batch_id})
+    finally:
+        incoming.unpersist()
 
 
 def read_sales_current(spark: SparkSession, home: str) -> DataFrame:

@@ -56,3 +56,16 @@ def test_ensure_tables_creates_missing_and_keeps_existing(spark, tmp_path):
     assert store.read("market_lookup").count() == 1
     assert store.read("market_trends").count() == 0
     assert store.read("market_trends").schema == PUBLISHED_TABLES["market_trends"]
+
+
+def test_publish_parts_rewrites_only_touched_parts(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    first = spark.createDataFrame([("a", 1, "p1"), ("b", 2, "p2")], "k string, v int, part string")
+    c1 = store.publish_parts(first, "t", "part")
+    second = spark.createDataFrame([("b", 3, "p2"), ("c", 4, "p3")], "k string, v int, part string")
+    c2 = store.publish_parts(second, "t", "part")
+    assert c2["parts"]["p1"] == c1["parts"]["p1"]
+    assert c2["parts"]["p2"] != c1["parts"]["p2"]
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [("a", 1), ("b", 3), ("c", 4)]
+    assert [tuple(r) for r in store.read_parts("t", ["p3"]).collect()] == [("c", 4)]
+    assert store.read_parts("t", ["p9"]).count() == 0
