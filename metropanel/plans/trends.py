@@ -150,17 +150,29 @@ def publish_monthly_panel(spark: SparkSession, folder: str, store: TableStore) -
     return commits
 
 
-def upsert_table(store: TableStore, name: str, batch: DataFrame, keys: list[str], batch_id: str) -> dict:
+def upsert_table(
+    store: TableStore, name: str, batch: DataFrame, keys: list[str], batch_id: str, period: str = "month"
+) -> dict:
     """Merge a batch into a published table by key and commit the result atomically.
 
-    The commit records the batch id, so rerunning an applied batch changes nothing.
+    The table is kept per month of ``period`` (which must be part of the key): only the
+    months the batch carries are read back and rewritten, the other months stay in
+    their folders. The commit records the batch id, so rerunning an applied batch
+    changes nothing. A table first published whole is split into months on its first
+    upsert.
     """
     current = store.latest(name)
     if current and batch_id in current["info"].get("batches", []):
         return current
     applied = (current["info"].get("batches", []) if current else []) + [batch_id]
-    merged = replace_keys(store.read(name), batch, keys)
-    return store.publish(merged, name, info={"batches": applied})
+    part = F.date_format(period, "yyyy-MM")
+    if current and "parts" in current:
+        months = [r.part for r in batch.select(part.alias("part")).distinct().collect()]
+        stored = store.read_parts(name, months)
+    else:
+        stored = store.read(name)
+    merged = replace_keys(stored, batch, keys).withColumn("period_part", part)
+    return store.publish_parts(merged, name, "period_part", info={"batches": applied})
 
 
 def market_trends_job(spark: SparkSession, folder: str) -> DataFrame:
