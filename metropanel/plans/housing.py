@@ -156,9 +156,10 @@ def market_month_values(panel: DataFrame, measure: str) -> DataFrame:
     return panel.groupBy("geo_id", "month").agg(F.avg(measure).alias("value"))
 
 
-def home_value_growth(panel: DataFrame) -> DataFrame:
-    """Value over the same market's value exactly twelve months earlier, minus one."""
-    values = market_month_values(panel, "home_value").where(F.col("value").isNotNull())
+def year_over_year(panel: DataFrame, measure: str) -> DataFrame:
+    """Per market and month, the mean value over the value exactly twelve months
+    earlier, minus one; months without either are left out."""
+    values = market_month_values(panel, measure).where(F.col("value").isNotNull())
     idx = month_index("month")
     year_ago = Window.partitionBy("geo_id").orderBy(idx).rangeBetween(-12, -12)
     with_prior = values.withColumn("prior", F.first("value").over(year_ago))
@@ -167,6 +168,30 @@ def home_value_growth(panel: DataFrame) -> DataFrame:
     )
 
 
+def home_value_growth(panel: DataFrame) -> DataFrame:
+    """Value over the same market's value exactly twelve months earlier, minus one."""
+    return year_over_year(panel, "home_value")
+
+
+def rent_growth(panel: DataFrame) -> DataFrame:
+    """Year-over-year change of each market's average rent."""
+    return year_over_year(panel, "average_rent")
+
+
+def price_to_income(panel: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Home value over median household income, at each market's newest valued month."""
+    monthly = market_month_values(panel, "home_value").where(F.col("value").isNotNull())
+    newest = monthly.groupBy("geo_id").agg(F.max_by(F.struct("month", "value"), F.col("month")).alias("n"))
+    joined = newest.join(attributes.select("geo_id", "median_income"), "geo_id", "inner")
+    return joined.select(
+        "geo_id",
+        F.col("n.month").alias("month"),
+        F.col("n.value").alias("home_value"),
+        "median_income",
+        safe_ratio(F.col("n.value"), F.col("median_income")).alias("price_to_income"),
+    )
+
+
 def top_markets_by_growth(growth: DataFrame, k: int = 10) -> DataFrame:
     """Per year, the k markets whose December value grew most over the prior December."""
     december = growth.where((F.month("month") == 12) & (F.col("geo_id") != codes.NATIONAL_ID)).withColumn(
@@ -273,6 +298,17 @@ def home_value_growth_job(spark: SparkSession, folder: str) -> DataFrame:
     return home_value_growth(housing_panel_job(spark, folder))
 
 
+def rent_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rent_growth(housing_panel_job(spark, folder))
+
+
+def price_to_income_job(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = Feeds(spark, folder)
+    markets = market_list(feeds.table("market_list"))
+    panel = housing_panel(feeds.table("home_values"), feeds.table("rent_index"), feeds.table("region_crosswalk"), markets)
+    return price_to_income(panel, market_attributes(markets, feeds.table("geo_enrichment")))
+
+
 def top_markets_by_growth_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_markets_by_growth(home_value_growth_job(spark, folder))
 

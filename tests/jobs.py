@@ -66,4 +66,6 @@ JOBS = {
     "metric_long": housing.metric_long_job,
     "region_to_market": housing.region_to_market_job,
     "market_report": report.market_report_job,
+    "rent_growth": housing.rent_growth_job,
+    "price_to_income": housing.price_to_income_job,
 }
