@@ -15,7 +15,6 @@ from metropanel.operators.reshape import month_of_column, unpivot_months
 from metropanel.plans.markets import market_attributes, market_list
 from metropanel.sources.feeds import Feeds
 
-METRICS = {"home_values": "home_value", "rent_index": "average_rent"}
 ID_COLUMNS = {"RegionID", "SizeRank", "RegionName", "RegionType", "StateName"}
 
 
