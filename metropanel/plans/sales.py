@@ -191,7 +191,11 @@ def sale_price_ratio(comparison: DataFrame) -> DataFrame:
 
 def late_sales_rows(typed: DataFrame, days: int = 180) -> DataFrame:
     """Per market, rows that arrived more than ``days`` after their month ended."""
-    month_end = F.add_months(F.col("month"), 1).cast("timestamp")
+    next_month = F.add_months(F.col("month"), 1)
+    # Midnight UTC of the next month's first day, whatever the session time zone.
+    month_end = F.make_timestamp(
+        F.year(next_month), F.month(next_month), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+    )
     late = F.col("last_updated") > month_end + F.make_interval(days=F.lit(days))
     counted = typed.groupBy("geo_id").agg(
         F.count_if(late).alias("late_rows"),

@@ -22,10 +22,10 @@ COLUMNS = ["geo_id", "geo_name", "month", "unemployment_rate"]
 
 
 def start_labor_rates(
-    spark: SparkSession, folder: str, home: str, markets: DataFrame, trigger: dict | None = None
+    spark: SparkSession, folder: str, home: str, markets: DataFrame, trigger: dict | None = None, max_files_per_trigger: int = 1
 ):
     """Start the metro stream into ``home``/metro; returns the running query."""
-    stream = table_stream(spark, folder, "labor_metro", schemas.LABOR_METRO)
+    stream = table_stream(spark, folder, "labor_metro", schemas.LABOR_METRO, max_files_per_trigger)
     rates = metro_rates(labor_series_parse(stream)).join(markets.select("geo_id", "geo_name"), "geo_id", "inner")
     writer = (
         rates.select(*COLUMNS)
