@@ -95,6 +95,10 @@ class TableStore:
         previous = self.latest(name)
         version = (previous["version"] + 1) if previous else 1
         data = f"{self.table_path(name)}/data-{version:08d}-{uuid.uuid4().hex[:12]}"
+        if partition_by:
+            # Cluster rows by partition so each part gets few files; adaptive execution
+            # splits a large part over several tasks and merges small ones.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists").option("maxRecordsPerFile", 5_000_000)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -134,7 +138,9 @@ class TableStore:
         previous = self.latest(name)
         version = (previous["version"] + 1) if previous else 1
         data = f"{self.table_path(name)}/data-{version:08d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").partitionBy(part_col).parquet(data)
+        df.hint("rebalance", part_col).write.mode("errorifexists").option(
+            "maxRecordsPerFile", 5_000_000
+        ).partitionBy(part_col).parquet(data)
         parts = dict(previous.get("parts", {})) if previous else {}
         if self._exists(data):
             for status in self._fs(data).listStatus(self._Path(data)):
