@@ -49,12 +49,9 @@ def demographic_labels() -> dict[str, str]:
     return {col: VARIABLE_LABELS[var] for col, var in DEMOGRAPHIC_COLUMNS.items()}
 
 
-def report_sections(spark: SparkSession, folder: str, geo_ids: list[str] | None = None) -> dict[str, DataFrame]:
-    feeds = Feeds(spark, folder)
-    current = newest_revisions(typed_rows(feeds.table("sales_tracker")))
-    comparison = national_comparison(current)
+def _sections(feeds: Feeds, current: DataFrame, comparison: DataFrame) -> dict[str, DataFrame]:
     keys = ["geo_id", "geo_name", "month", "position"]
-    sections = {
+    return {
         "demographics": demographic_display(
             demographic_profile(feeds.table("geo_enrichment"), feeds.table("unemployment_multiplier"))
         ),
@@ -63,19 +60,40 @@ def report_sections(spark: SparkSession, folder: str, geo_ids: list[str] | None
         "months_of_supply": comparison.select(*keys, "market_months_of_supply", "us_months_of_supply"),
         "annual_permits": annual_permits(feeds.table("permit_lines")),
     }
-    if geo_ids is not None:
-        sections = {name: df.where(F.col("geo_id").isin(geo_ids)) for name, df in sections.items()}
-    return sections
+
+
+def _only(sections: dict[str, DataFrame], geo_ids: list[str] | None) -> dict[str, DataFrame]:
+    if geo_ids is None:
+        return sections
+    return {name: df.where(F.col("geo_id").isin(geo_ids)) for name, df in sections.items()}
+
+
+def report_sections(spark: SparkSession, folder: str, geo_ids: list[str] | None = None) -> dict[str, DataFrame]:
+    """The report sections as plans (nothing written)."""
+    feeds = Feeds(spark, folder)
+    current = newest_revisions(typed_rows(feeds.table("sales_tracker")))
+    return _only(_sections(feeds, current, national_comparison(current)), geo_ids)
 
 
 def publish_market_report(
     spark: SparkSession, folder: str, store: TableStore, geo_ids: list[str] | None = None, prefix: str = "report"
 ) -> dict:
-    """Publish every section, partitioned by market, and return the commits."""
-    return {
-        name: publish_section(store, f"{prefix}_{name}", df)
-        for name, df in report_sections(spark, folder, geo_ids).items()
-    }
+    """Publish every section, partitioned by market, and return the commits.
+
+    The newest-revision sales table and the national comparison feed three sections,
+    so they are published first and the sections read them back instead of typing
+    the sales feed three times.
+    """
+    feeds = Feeds(spark, folder)
+    commits = {"sales_current": store.publish(
+        newest_revisions(typed_rows(feeds.table("sales_tracker"))), f"{prefix}_sales_current"
+    )}
+    current = store.read(f"{prefix}_sales_current")
+    commits["national_comparison"] = publish_section(store, f"{prefix}_national_comparison", national_comparison(current))
+    comparison = store.read(f"{prefix}_national_comparison")
+    for name, df in _only(_sections(feeds, current, comparison), geo_ids).items():
+        commits[name] = publish_section(store, f"{prefix}_{name}", df)
+    return commits
 
 
 def report_index(store: TableStore, prefix: str = "report") -> DataFrame:
