@@ -26,13 +26,23 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 def first_two_lines(text_lines: DataFrame) -> DataFrame:
     """Per file, its first and second line by line_no (second null when there is one).
 
-    Two minimum aggregates with map-side combining; the one-row-per-file result of the
-    first is joined back to the lines, and the planner broadcasts it by size.
+    The line numbers come from two fixed-width minimum aggregates (hash aggregation
+    with map-side combining, no sort of the lines); the two header texts are then
+    picked by (file, line number) from a one-row-per-file table that the planner
+    broadcasts by size.
     """
-    first = text_lines.groupBy("file_name").agg(F.min(F.struct("line_no", "text")).alias("top"))
-    after_first = text_lines.join(first, "file_name").where(F.col("line_no") > F.col("top.line_no"))
-    second = after_first.groupBy("file_name").agg(F.min(F.struct("line_no", "text")).alias("bottom"))
-    return first.join(second, "file_name", "left")
+    first = text_lines.groupBy("file_name").agg(F.min("line_no").alias("top_no"))
+    later = text_lines.join(first, "file_name").where(F.col("line_no") > F.col("top_no"))
+    second = later.groupBy("file_name").agg(F.min("line_no").alias("bottom_no"))
+    numbers = first.join(second, "file_name", "left")
+
+    def pick(no_col: str, name: str) -> DataFrame:
+        wanted = numbers.select("file_name", F.col(no_col).alias("line_no")).where(F.col("line_no").isNotNull())
+        return text_lines.join(wanted, ["file_name", "line_no"], "inner").select(
+            "file_name", F.struct("line_no", "text").alias(name)
+        )
+
+    return pick("top_no", "top").join(pick("bottom_no", "bottom"), "file_name", "left")
 
 
 def headers_from(first_two: DataFrame) -> DataFrame:
