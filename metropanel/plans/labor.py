@@ -11,6 +11,7 @@ from metropanel.functions.text import strip
 from metropanel.functions.periods import iso_date, month_start, year_period_month
 from metropanel.plans.markets import market_list
 from metropanel.sources.feeds import Feeds
+from metropanel.sources.tables import work_store
 
 MEASURES = {"03": "rate", "04": "unemployed", "05": "employed", "06": "labor_force"}
 
@@ -70,6 +71,11 @@ def unemployment_panel(metro_raw: DataFrame, national_raw: DataFrame, markets: D
     return named.select("geo_id", "geo_name", "month", "unemployment_rate")
 
 
+def short_labor_rows(parsed: DataFrame) -> DataFrame:
+    """Labor rows that arrived with missing trailing fields."""
+    return parsed.where(F.col("short"))
+
+
 def labor_area_remap(parsed: DataFrame, raw_markets: DataFrame) -> DataFrame:
     """Every area code of the labor feed, its current market id and whether it is listed."""
     listed = raw_markets.select(codes.id_text("Geo_ID").alias("geo_id")).where(F.col("geo_id").isNotNull()).distinct()
@@ -172,7 +178,9 @@ def national_rate_series_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unemployment_panel_job(spark: SparkSession, folder: str, min_year: int = 2012) -> DataFrame:
+    """The unemployment panel; rows that arrived short are published as labor_short_rows."""
     feeds = Feeds(spark, folder)
+    work_store(spark, folder).publish(short_labor_rows(labor_series_parse(feeds.table("labor_metro"))), "labor_short_rows")
     return unemployment_panel(
         feeds.table("labor_metro"), feeds.table("labor_national"), market_list(feeds.table("market_list")), min_year
     )
@@ -200,4 +208,8 @@ def annual_unemployment_check_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def unemployment_spread_job(spark: SparkSession, folder: str) -> DataFrame:
-    return unemployment_spread(unemployment_panel_job(spark, folder))
+    feeds = Feeds(spark, folder)
+    panel = unemployment_panel(
+        feeds.table("labor_metro"), feeds.table("labor_national"), market_list(feeds.table("market_list"))
+    )
+    return unemployment_spread(panel)

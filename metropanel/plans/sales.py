@@ -284,7 +284,11 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_feed_typed_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_feed_typed(_raw(spark, folder))
+    """The typed feed; rows that cannot be typed are published with their reason as
+    sales_quarantine."""
+    raw = _raw(spark, folder)
+    work_store(spark, folder).publish(sales_quarantine(raw), "sales_quarantine")
+    return sales_feed_typed(raw)
 
 
 def sales_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC periods, adaptive execution for shuffle sizing
 # and skewed keys, ANSI casts (the jobs use try_* functions where input is dirty).
+# Scan splits and post-shuffle partitions both aim at 128 MB, which keeps tasks in
+# executor memory; adaptive execution merges small shuffle partitions, splits skewed
+# join partitions and balances the partitioned table writes.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
@@ -27,7 +32,9 @@ def build_session(
     """Return a session configured for the jobs.
 
     On a cluster leave ``master`` unset so the launcher decides; ``shuffle_partitions``
-    should then follow the data size (roughly input bytes / 128 MB).
+    should then follow the data size (roughly the largest shuffled input / 128 MB, for
+    example 20000 for a few TB per stage); adaptive execution shrinks it where a stage
+    is smaller.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -107,3 +107,15 @@ def test_market_name_cleaning(spark):
     assert collect(df, codes.clean_market_name("x")) == [
         "Alder, TX", "Oak  Hill, OK Micropolitan Statistical Area", " X ",
     ]
+
+
+def test_wide_file_rejects_a_column_that_is_not_a_month(spark, tmp_path):
+    from metropanel.sources.feeds import FeedError, Feeds
+    from tests.feeds import write_wide
+
+    write_wide(tmp_path, "home_values", [{"RegionID": 1, "RegionName": "A", "RegionType": "msa"}], ["m2014_01_31", "m2014_13_31"])
+    with pytest.raises(FeedError):
+        Feeds(spark, str(tmp_path)).table("home_values")
+    write_wide(tmp_path, "rent_index", [{"RegionID": 1, "RegionName": "A", "RegionType": "msa"}], ["m2014_01", "Notes"])
+    with pytest.raises(FeedError):
+        Feeds(spark, str(tmp_path)).table("rent_index")
