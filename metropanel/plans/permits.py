@@ -70,12 +70,11 @@ def permit_period_files(lines: DataFrame, expected: DataFrame) -> DataFrame:
 
     A missing file affects only its own row.
     """
-    names = [r for r in expected.columns]
     data = survey_data_lines(lines.join(expected.select("file_name"), "file_name", "left_semi"))
     counts = data.groupBy("file_name").agg(F.count("*").alias("data_lines"))
     present = lines.select("file_name").join(expected.select("file_name"), "file_name", "left_semi").distinct()
     return (
-        expected.select(*names)
+        expected.select("file_name", "period_type", "period")
         .join(present.withColumn("present", F.lit(True)), "file_name", "left")
         .join(counts, "file_name", "left")
         .select(

@@ -15,7 +15,7 @@ from metropanel.functions import codes
 from metropanel.functions.display import change_percent, change_percent_legacy, percent_text
 from metropanel.functions.numbers import parse_price, price_readable, round_binary, round_half_even, safe_ratio
 from metropanel.functions.periods import feed_date, month_index, month_start
-from metropanel.operators.picks import best_per_key
+from metropanel.operators.picks import best_per_key, positions
 from metropanel.schemas import SALES_MEASURES
 from metropanel.sources.feeds import Feeds
 from metropanel.sources.tables import publish_section, work_store
@@ -96,16 +96,13 @@ def sales_snapshot(current: DataFrame, offsets=(0, 1, 12)) -> DataFrame:
     Positions follow the market's own history, so a gap shifts the twelfth back.
     """
     rows = _markets(current, MARKET_TYPES).select("geo_id", "month")
-    newest_first = Window.partitionBy("geo_id").orderBy(F.col("month").desc())
-    ranked = rows.withColumn("position", (F.row_number().over(newest_first) - 1).cast("int"))
-    return ranked.where(F.col("position").isin(*offsets))
+    ranked = positions(rows, ["geo_id"], [F.col("month").desc()], "position")
+    return ranked.withColumn("position", F.col("position").cast("int")).where(F.col("position").isin(*offsets))
 
 
 def market_changes(current: DataFrame, offsets=(0, 1, 12)) -> DataFrame:
     """The report's market-change section: three months per metro, with changes on the newest."""
-    rows = _markets(current)
-    newest_first = Window.partitionBy("geo_id").orderBy(F.col("month").desc())
-    ranked = rows.withColumn("position", F.row_number().over(newest_first) - 1).where(
+    ranked = positions(_markets(current), ["geo_id"], [F.col("month").desc()], "position").where(
         F.col("position").isin(*offsets)
     )
     newest = F.col("position") == 0
