@@ -9,9 +9,10 @@ whole and atomically through a :class:`TableStore`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metropanel.functions.periods import month_index
 from metropanel.operators.merge import replace_keys
 from metropanel.plans.housing import housing_panel
 from metropanel.plans.labor import unemployment_panel
@@ -113,6 +114,36 @@ def panel_gaps(trends: DataFrame) -> DataFrame:
     return spans.withColumn("gaps", (span_months - F.col("present")).cast("bigint"))
 
 
+def market_snapshot(trends: DataFrame) -> DataFrame:
+    """Each market's newest panel month: mean home value, rent and unemployment of that
+    month, home value against twelve months earlier, and units permitted in the twelve
+    months ending there (nulls skipped, null when none)."""
+    any_permit = F.coalesce(*[F.col(c) for c in PERMIT_COUNTS]).isNotNull()
+    row_permits = F.when(any_permit, sum(F.coalesce(F.col(c), F.lit(0)) for c in PERMIT_COUNTS))
+    monthly = trends.groupBy("geo_id", "month").agg(
+        F.avg("home_value").alias("home_value"),
+        F.avg("average_rent").alias("average_rent"),
+        F.avg("unemployment_rate").alias("unemployment_rate"),
+        F.sum(row_permits).alias("permits"),
+    )
+    by_month = Window.partitionBy("geo_id").orderBy(month_index("month"))
+    with_history = monthly.select(
+        "*",
+        F.first("home_value").over(by_month.rangeBetween(-12, -12)).alias("year_ago"),
+        F.sum("permits").over(by_month.rangeBetween(-11, 0)).alias("permits_12m"),
+    )
+    newest = with_history.groupBy("geo_id").agg(F.max_by(F.struct(*with_history.columns), F.col("month")).alias("n"))
+    return newest.select(
+        "geo_id",
+        F.col("n.month").alias("month"),
+        F.col("n.home_value").alias("home_value"),
+        F.col("n.average_rent").alias("average_rent"),
+        F.col("n.unemployment_rate").alias("unemployment_rate"),
+        (F.col("n.home_value") / F.col("n.year_ago") - F.lit(1.0)).alias("home_value_yoy"),
+        F.col("n.permits_12m").cast("bigint").alias("permits_12m"),
+    )
+
+
 # Jobs over a feed folder.
 
 def panel_inputs(spark: SparkSession, folder: str):
@@ -194,6 +225,10 @@ def panel_job(spark: SparkSession, folder: str) -> DataFrame:
     return market_trends(housing, unemployment, building_permits(feeds.table("permit_lines")))
 
 
+def market_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    return market_snapshot(panel_job(spark, folder))
+
+
 def market_trends_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
     return market_trends_by_year(panel_job(spark, folder))
 

@@ -68,4 +68,5 @@ JOBS = {
     "market_report": report.market_report_job,
     "rent_growth": housing.rent_growth_job,
     "price_to_income": housing.price_to_income_job,
+    "market_snapshot": trends.market_snapshot_job,
 }
