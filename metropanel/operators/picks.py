@@ -1,8 +1,9 @@
-"""Choosing one row per key without sorting whole groups.
+"""Choosing one row per key, and numbering rows within groups.
 
-``newest_per_key`` is an aggregate (``max_by`` over an ordering struct), so Spark
-combines partially on the map side and a key that holds many revisions never has
-to be gathered and sorted in one task.
+``best_per_key`` and ``first_per_key`` are aggregates (``max_by`` / ``min_by`` over an
+ordering struct), so Spark combines partially on the map side: a key that holds many
+revisions or copies is reduced to one row per task before the shuffle and never has
+to be gathered in one task, as a window over that key would be.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ def best_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFra
     Every column takes part in the ordering after ``order`` so the pick is deterministic
     even among rows that tie on it.
     """
-    cols = [c for c in df.columns]
+    cols = list(df.columns)
     payload = F.struct(*[F.col(c) for c in cols])
     ordering = F.struct(*order, *[F.col(c).alias(f"_tie_{i}") for i, c in enumerate(cols)])
     picked = df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("_row"))
@@ -26,7 +27,7 @@ def best_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFra
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the row with the smallest ``order`` tuple per key (nulls rank lowest)."""
-    cols = [c for c in df.columns]
+    cols = list(df.columns)
     payload = F.struct(*[F.col(c) for c in cols])
     ordering = F.struct(*order, *[F.col(c).alias(f"_tie_{i}") for i, c in enumerate(cols)])
     picked = df.groupBy(*keys).agg(F.min_by(payload, ordering).alias("_row"))
