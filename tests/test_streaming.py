@@ -8,7 +8,7 @@ import pytest
 
 from metropanel.plans.labor import unemployment_panel_job
 from metropanel.plans.permits import building_permits_job
-from metropanel.plans.sales import sales_feed_typed_job
+from metropanel.plans.sales import sales_feed_typed_job, sales_quarantine_job
 from metropanel.streaming.labor_rates import labor_rates_stream_job
 from metropanel.streaming.permit_lines import permit_lines_stream_job
 from metropanel.streaming.sales_revisions import OUTPUT_COLUMNS, read_sales_quarantine, sales_revisions_stream_job
@@ -64,7 +64,8 @@ def test_sales_revisions_any_order_and_restart(spark, feeds):
     assert same_rows(result, expected)
     again = sales_revisions_stream_job(spark, str(arriving), str(home))
     assert same_rows(again, expected)
-    assert read_sales_quarantine(spark, str(home)).count() >= 0
+    batch_quarantine = sales_quarantine_job(spark, str(source))
+    assert same_rows(read_sales_quarantine(spark, str(home)), batch_quarantine)
 
 
 def test_permit_lines_split_within_files(spark, feeds):
