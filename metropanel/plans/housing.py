@@ -39,7 +39,7 @@ def metric_long(home_values: DataFrame, rent_index: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _month_pairs(months: list[tuple], home_cols: dict, rent_cols: dict) -> Column:
+def _month_pairs(months: list, home_cols: dict, rent_cols: dict) -> Column:
     cells = [
         F.struct(
             F.lit(month).alias("month"),

@@ -1,5 +1,5 @@
 """Raw-file connectors: writing feed tables out in their landed layouts and reading
-them back gives the same rows."""
+them back gives the same rows (extra files and names are made up for the test)."""
 
 import csv
 import re

@@ -1,4 +1,4 @@
-"""Column functions on hand-made values, including the awkward ones."""
+"""Column functions on hand-made values (made up for the test), including the awkward ones."""
 
 import datetime as dt
 
