@@ -1,6 +1,8 @@
 """Physical plans: no Python row functions, no Cartesian products, filters and column
 pruning reach the scans."""
 
+import json
+
 import pytest
 
 from metropanel.plans.permits import building_permits
@@ -17,10 +19,19 @@ def physical_plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - STREAMS))
-def test_no_python_functions_or_cartesian_products(spark, data_root, name):
-    plan = physical_plan(JOBS[name](spark, str(data_root / "sf0.001")))
+def test_plan_shape(spark, data_root, name):
+    """No Python functions, no Cartesian products, and every window partitioned."""
+    df = JOBS[name](spark, str(data_root / "sf0.001"))
+    plan = physical_plan(df)
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plans {node}"
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    unpartitioned = [n for n in nodes if n["class"].endswith(".WindowExec") and not n.get("partitionSpec")]
+    if name == "largest_markets":
+        # ranks only the k rows left after a per-partition top-k
+        assert len(unpartitioned) == 1 and "TakeOrderedAndProject" in plan
+    else:
+        assert not unpartitioned
 
 
 def test_permit_file_filter_is_pushed_to_the_scan(spark, data_root):
