@@ -94,3 +94,23 @@ def test_survey_files_round_trip(spark, data_root, tmp_path):
     expected = {(name, i, line) for name, text in by_file.items() for i, line in enumerate(text)}
     assert {tuple(r) for r in got.collect()} == expected
     assert {r.file_name for r in landed_files(spark, str(folder)).collect()} == set(by_file)
+
+
+def test_csv_table_without_any_declared_column_is_rejected(spark, tmp_path):
+    import pytest
+
+    path = tmp_path / "other.csv"
+    path.write_text("a,b\n1,2\n")
+    with pytest.raises(ValueError):
+        read_csv_table(spark, str(path), schemas.MARKET_LIST)
+
+
+def test_wide_file_without_region_id_is_rejected(spark, tmp_path):
+    import pyarrow as pa
+    import pytest
+
+    from metropanel.sources.feeds import FeedError, Feeds
+
+    pq.write_table(pa.table({"RegionName": ["A"], "m2014_01_31": [1.0]}), tmp_path / "home_values.parquet")
+    with pytest.raises(FeedError):
+        Feeds(spark, str(tmp_path)).table("home_values")
