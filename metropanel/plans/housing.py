@@ -39,8 +39,8 @@ def metric_long(home_values: DataFrame, rent_index: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _month_pairs(months: list, home_cols: dict, rent_cols: dict) -> Column:
-    cells = [
+def _month_cells(months: list, home_cols: dict, rent_cols: dict) -> list[Column]:
+    return [
         F.struct(
             F.lit(month).alias("month"),
             F.col(f"h.{home_cols[month]}").alias("home_value"),
@@ -50,7 +50,6 @@ def _month_pairs(months: list, home_cols: dict, rent_cols: dict) -> Column:
         )
         for month in months
     ]
-    return F.inline(F.array(*cells))
 
 
 def housing_panel(
@@ -66,42 +65,36 @@ def housing_panel(
     Home and rent regions are paired per market while still wide (a few rows per
     market), and each pairing is then expanded once into months. That replaces a
     shuffle join of two long tables on (geo_id, month) with a join of the region rows.
-    Months that the rent file does not carry come from the unpaired home rows, so they
-    appear once per home region, exactly as a long left join would give them.
+    Months the rent file does not carry are emitted only by a home row's first rent
+    partner (or by the home row alone when it has none), so they appear once per home
+    region, exactly as a long left join would give them.
     """
     pairs = crosswalk_pairs(crosswalk)
     home_cols = {month_of_column(c): c for c in month_columns(home_values)}
     rent_cols = {month_of_column(c): c for c in month_columns(rent_index)}
     home_months = sorted(m for m in home_cols if m.year >= min_year)
+    if not home_months:
+        raise ValueError(f"no home-value months from {min_year} on")
     shared = [m for m in home_months if m in rent_cols]
     home_only = [m for m in home_months if m not in rent_cols]
 
     home = restrict_to_markets(attach_geo_id(home_values, pairs), markets).alias("h")
-    rent = restrict_to_markets(attach_geo_id(rent_index, pairs), markets).alias("r")
+    rent = restrict_to_markets(attach_geo_id(rent_index, pairs), markets)
+    first_partner = rent.groupBy("geo_id").agg(F.min("RegionID").alias("first_rent_region"))
+    rent = rent.join(first_partner, "geo_id").alias("r")
 
-    parts = []
-    if shared:
-        paired = home.join(rent, F.col("h.geo_id") == F.col("r.geo_id"), "left")
-        parts.append(
-            paired.select(
-                F.col("h.geo_id").alias("geo_id"),
-                F.col("h.RegionName").alias("geo_name"),
-                _month_pairs(shared, home_cols, rent_cols),
-            )
-        )
+    paired = home.join(rent, F.col("h.geo_id") == F.col("r.geo_id"), "left")
+    leads = F.col("r.RegionID").isNull() | (F.col("r.RegionID") == F.col("r.first_rent_region"))
+    shared_cells = _month_cells(shared, home_cols, rent_cols)
     if home_only:
-        parts.append(
-            home.select(
-                F.col("h.geo_id").alias("geo_id"),
-                F.col("h.RegionName").alias("geo_name"),
-                _month_pairs(home_only, home_cols, {}),
-            )
-        )
-    if not parts:
-        raise ValueError(f"no home-value months from {min_year} on")
-    panel = parts[0]
-    for part in parts[1:]:
-        panel = panel.unionByName(part)
+        only = F.array(*_month_cells(home_only, home_cols, {}))
+        tail = F.when(leads, only).otherwise(F.slice(only, 1, 0))
+        cells = F.concat(F.array(*shared_cells), tail) if shared_cells else tail
+    else:
+        cells = F.array(*shared_cells)
+    panel = paired.select(
+        F.col("h.geo_id").alias("geo_id"), F.col("h.RegionName").alias("geo_name"), F.inline(cells)
+    )
     return panel.select("geo_id", "geo_name", "month", "home_value", "average_rent")
 
 

@@ -116,3 +116,23 @@ def test_rerun_replaces_whole_tables(spark, tmp_path):
     publish_monthly_panel(spark, str(folder), store)
     assert store.latest("market_trends")["version"] == first + 1
     assert store.read("market_trends").count() == 3
+
+
+def test_months_without_rent_appear_once_per_home_region(spark):
+    """A market reached by two rent regions (made-up values): shared months pair with
+    each rent region, months the rent file lacks appear once."""
+    from metropanel.plans.housing import housing_panel
+
+    home = spark.createDataFrame([(7, "Cedar, OR", 100.0, 110.0)], "RegionID bigint, RegionName string, m2014_01_31 double, m2014_02_28 double")
+    rent = spark.createDataFrame([(8, "Cedar, OR", 10.0), (9, "Cedar Old, OR", None)], "RegionID bigint, RegionName string, m2014_01 double")
+    crosswalk = spark.createDataFrame([("40000", "7"), ("40000", "8"), ("40000", "9")], "Geo_ID string, Zillow_Id string")
+    markets = spark.createDataFrame([("40000", "Cedar, OR")], "geo_id string, geo_name string")
+    from collections import Counter
+
+    rows = Counter(tuple(r) for r in housing_panel(home, rent, crosswalk, markets).collect())
+    jan, feb = dt.date(2014, 1, 1), dt.date(2014, 2, 1)
+    assert rows == Counter([
+        ("40000", "Cedar, OR", jan, 100.0, 10.0),
+        ("40000", "Cedar, OR", jan, 100.0, None),
+        ("40000", "Cedar, OR", feb, 110.0, None),
+    ])
