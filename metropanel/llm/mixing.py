@@ -26,18 +26,19 @@ ROUNDS = 4
 
 
 def word_counts(docs: DataFrame, id_column: str, source_column: str, text_column: str) -> DataFrame:
-    """Return (id, source, size): each row's number of words between ASCII white space."""
+    """Return (id, source, digest, size): each row's hash and number of words between ASCII white space."""
     ship_library(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in text_slices(batch.column(2)):
+            for first, last, data, offsets in text_slices(batch.column(3)):
                 counts = np.bincount(words(data, offsets, NOT_SPACE)[2], minlength=last - first)
                 part = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(counts, pa.int64())], ["id", "source", "size"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(counts, pa.int64())], ["id", "source", "digest", "size"])
 
-    columns = [F.col(id_column).cast("bigint").alias("id"), F.col(source_column).cast("string").alias("source"), F.col(text_column).alias("text")]
-    return docs.select(*columns).mapInArrow(run, "id bigint, source string, size bigint")
+    named = [F.col(id_column).cast("bigint").alias("id"), F.col(source_column).cast("string").alias("source")]
+    texts = docs.select(*named, F.xxhash64(text_column).alias("digest"), F.col(text_column).alias("text"))
+    return texts.mapInArrow(run, "id bigint, source string, digest bigint, size bigint")
 
 
 def targets(sized: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def targets(sized: DataFrame) -> DataFrame:
 
 
 def pack(sized: DataFrame) -> DataFrame:
-    """Return (id, source, size, start): where each document begins in its source's row of words.
+    """Return (id, source, digest, size, start): where each document begins in its source's row of words.
 
     Documents are laid out part by part, so a large source takes many tasks.
     """
@@ -72,9 +73,9 @@ def pack(sized: DataFrame) -> DataFrame:
     sums = sums.select(
         F.col("source").alias("of"), F.col("part").alias("in"), F.sum("n").over(Window.partitionBy("source").orderBy("part").rowsBetween(*before)).alias("offset")
     )
-    own = F.sum("size").over(Window.partitionBy("source", "part").orderBy("id", "size").rowsBetween(*before))
+    own = F.sum("size").over(Window.partitionBy("source", "part").orderBy("id", "digest").rowsBetween(*before))
     placed = parts.withColumn("own", own).join(sums, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in")))
-    return placed.select("id", "source", "size", (F.coalesce("offset", F.lit(0)) + F.coalesce("own", F.lit(0))).alias("start"))
+    return placed.select("id", "source", "digest", "size", (F.coalesce("offset", F.lit(0)) + F.coalesce("own", F.lit(0))).alias("start"))
 
 
 def shuffled(index: np.ndarray, size: np.ndarray, seed: np.ndarray) -> np.ndarray:
@@ -147,7 +148,7 @@ def draw(aims: DataFrame, seed: int = 0) -> DataFrame:
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> tuple[DataFrame, DataFrame]:
     """Return the documents as they are used, and the drawn slots.
 
-    The first table has (id, source, size, source_size, target, taken, pieces): pieces lists
+    The first table has (id, source, digest, size, source_size, target, taken, pieces): pieces lists
     the (first word, words, times) of which the mix takes a document's words. The second is
     that of ``draw``. Texts without words take part with size 0 and no pieces. Rows that repeat
     an id take part each by itself. Reruns give the same mix.
@@ -167,7 +168,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     taken = spans.groupBy("row").agg(F.sum(F.col("n") * F.col("times")).alias("taken"), F.sort_array(F.collect_list(F.struct("first", "n", "times"))).alias("pieces"))
     aims = aims.withColumnRenamed("source", "of")
     used = packed.join(taken, "row", "left").join(aims, F.col("source").eqNullSafe(F.col("of")))
-    return used.select(F.col("id").alias(id_column), "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "pieces"), slots
+    return used.select(F.col("id").alias(id_column), "source", "digest", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "pieces"), slots
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
@@ -175,10 +176,11 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: s
 
     The first row of a document has all words that are taken at least once, the second those
     that are taken twice, in their order and with the white space after them; a document that
-    isn't taken has no row. A column n_chars follows the text. Ids should be unique.
+    isn't taken has no row. A column n_chars follows the text. Rows that repeat an id and its text
+    have the same words taken, those of one of them.
     """
     used, _ = mix_sources(docs, id_column, source_column, text_column)
-    wanted = used.where("taken > 0").select(F.col(id_column).alias("__id"), "pieces")
+    wanted = used.where("taken > 0").groupBy(F.col(id_column).alias("__id"), F.col("digest").alias("__digest")).agg(F.max("pieces").alias("__pieces"))
     schema = docs.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +205,8 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: s
                     columns["n_chars"] = pa.array([len(text) for text in texts], columns["n_chars"].type)
                 yield pa.RecordBatch.from_arrays(list(columns.values()), schema.names)
 
-    return docs.join(wanted, docs[id_column].eqNullSafe(F.col("__id"))).drop("__id").mapInArrow(run, schema)
+    same = docs[id_column].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text_column]) == F.col("__digest"))
+    return docs.join(wanted, same).drop("__id", "__digest").mapInArrow(run, schema)
 
 
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -226,8 +226,9 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Two texts are linked when 100 * |A and B| >= percent * |A or B| for their sets of distinct
     word shingles. component_id is the smallest id that links reach, and kept marks its row. A
-    text that is null, empty or only white space is linked with nothing. Ids should be unique
-    and not null; rows that repeat an id with one text come back as often as they are there.
+    text that is null, empty or only white space is linked with nothing. Ids should be unique;
+    rows that repeat an id with one text come back as often as they are there. A row without an
+    id joins the component of an equal text and is otherwise alone, with a null component_id.
 
     Equal sets are first merged into one. Sketches then form neighbourhoods that hold every
     likely link, passing on no more pairs than rows; a large one is cut into blocks, and each
@@ -238,7 +239,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     sketched = checkpoint(texts.mapInArrow(_sketch, SKETCH))
     filled = sketched.where("n_shingles > 0")
-    sets = checkpoint(filled.groupBy("signature").agg(F.min("id").alias("first"), F.min_by(F.struct("n_shingles", "registers", "bytes"), "id").alias("of")))
+    sets = checkpoint(filled.where("id IS NOT NULL").groupBy("signature").agg(F.min("id").alias("first"), F.min_by(F.struct("n_shingles", "registers", "bytes"), "id").alias("of")))
 
     band = F.posexplode(F.array([F.expr(f"substring(registers, {2 * BAND * k + 1}, {2 * BAND})") for k in range(BANDS)])).alias("band", "key")
     buckets = sets.select(F.col("first").alias("id"), "of.*").select("id", "n_shingles", "registers", band)
@@ -255,7 +256,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     roots = sets.select("signature", "first").join(links.withColumnRenamed("node", "first"), "first", "left")
     roots = roots.select("signature", F.coalesce("root", "first").alias("component_id"))
-    result = filled.select("id", "n_shingles", "signature").join(roots, "signature").drop("signature")
+    result = filled.select("id", "n_shingles", "signature").join(roots, "signature", "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
     alone = sketched.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return result.unionByName(alone).select(
         F.col("id").alias(id_column), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
