@@ -1,14 +1,13 @@
 """Permit survey files: comma text with a two-row header, stored one row per line.
 
-Each file's first two non-blank lines are its header. They are found with two
-per-file minimum aggregates (partial aggregation, nothing gathered per file), and
-the resulting one-row-per-file header table is joined back to the lines; it is
-small and the planner broadcasts it by size.
+Each file's first two non-blank lines are its header. They are found by rank, which Spark
+limits before the shuffle, and the resulting one-row-per-file header table is joined back to
+the lines; it is small and the planner broadcasts it by size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metropanel.functions.periods import make_month
@@ -24,25 +23,12 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def first_two_lines(text_lines: DataFrame) -> DataFrame:
-    """Per file, its first and second line by line_no (second null when there is one).
-
-    The line numbers come from two fixed-width minimum aggregates (hash aggregation
-    with map-side combining, no sort of the lines); the two header texts are then
-    picked by (file, line number) from a one-row-per-file table that the planner
-    broadcasts by size.
-    """
-    first = text_lines.groupBy("file_name").agg(F.min("line_no").alias("top_no"))
-    later = text_lines.join(first, "file_name").where(F.col("line_no") > F.col("top_no"))
-    second = later.groupBy("file_name").agg(F.min("line_no").alias("bottom_no"))
-    numbers = first.join(second, "file_name", "left")
-
-    def pick(no_col: str, name: str) -> DataFrame:
-        wanted = numbers.select("file_name", F.col(no_col).alias("line_no")).where(F.col("line_no").isNotNull())
-        return text_lines.join(wanted, ["file_name", "line_no"], "inner").select(
-            "file_name", F.struct("line_no", "text").alias(name)
-        )
-
-    return pick("top_no", "top").join(pick("bottom_no", "bottom"), "file_name", "left")
+    """Per file, its first and second line by line_no (second null when there is one)."""
+    place = F.dense_rank().over(Window.partitionBy("file_name").orderBy("line_no"))
+    firsts = text_lines.select("file_name", F.struct("line_no", "text").alias("of"), place.alias("place")).where("place <= 2")
+    return firsts.groupBy("file_name").agg(
+        F.max(F.when(F.col("place") == 1, F.col("of"))).alias("top"), F.max(F.when(F.col("place") == 2, F.col("of"))).alias("bottom")
+    )
 
 
 def headers_from(first_two: DataFrame) -> DataFrame:

@@ -156,7 +156,7 @@ def year_over_year(panel: DataFrame, measure: str) -> DataFrame:
     year_ago = Window.partitionBy("geo_id").orderBy(idx).rangeBetween(-12, -12)
     with_prior = values.withColumn("prior", F.first("value").over(year_ago))
     return with_prior.where(F.col("prior").isNotNull()).select(
-        "geo_id", "month", "value", (F.col("value") / F.col("prior") - F.lit(1.0)).alias("growth")
+        "geo_id", "month", "value", (safe_ratio("value", "prior") - F.lit(1.0)).alias("growth")
     )
 
 
@@ -204,7 +204,7 @@ def home_value_drawdown(panel: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("geo_id").orderBy(idx).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     peak = F.max(F.struct(F.col("value").alias("v"), (-idx).alias("neg_idx"), F.col("month").alias("m"))).over(so_far)
     falls = values.withColumn("peak", peak).withColumn(
-        "fall", (F.col("peak.v") - F.col("value")) / F.col("peak.v")
+        "fall", safe_ratio(F.col("peak.v") - F.col("value"), F.col("peak.v"))
     )
     best = falls.groupBy("geo_id").agg(
         F.max_by(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metropanel.functions.codes import PERMIT_CODE_RECODES, recode
 from metropanel.plans.demographics import demographic_display, demographic_profile
 from metropanel.plans.permits import annual_permits
 from metropanel.plans.sales import market_changes, national_comparison, newest_revisions, typed_rows
@@ -58,7 +59,7 @@ def _sections(feeds: Feeds, current: DataFrame, comparison: DataFrame) -> dict[s
         "market_changes": market_changes(current),
         "median_sales": comparison.select(*keys, "market_median_sale_price", "us_median_sale_price"),
         "months_of_supply": comparison.select(*keys, "market_months_of_supply", "us_months_of_supply"),
-        "annual_permits": annual_permits(feeds.table("permit_lines")),
+        "annual_permits": annual_permits(feeds.table("permit_lines")).withColumn("geo_id", recode("geo_id", PERMIT_CODE_RECODES)),
     }
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metropanel.functions.numbers import safe_ratio
 from metropanel.functions.periods import month_index
 from metropanel.operators.merge import replace_keys
 from metropanel.plans.housing import housing_panel
@@ -139,7 +140,7 @@ def market_snapshot(trends: DataFrame) -> DataFrame:
         F.col("n.home_value").alias("home_value"),
         F.col("n.average_rent").alias("average_rent"),
         F.col("n.unemployment_rate").alias("unemployment_rate"),
-        (F.col("n.home_value") / F.col("n.year_ago") - F.lit(1.0)).alias("home_value_yoy"),
+        (safe_ratio("n.home_value", "n.year_ago") - F.lit(1.0)).alias("home_value_yoy"),
         F.col("n.permits_12m").cast("bigint").alias("permits_12m"),
     )
 

@@ -12,6 +12,7 @@ Each reader keeps to Spark's own scans; nothing is read on the driver.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +31,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """A headered CSV with columns picked by name and cast to the declared types.
 
     Everything is read as text first, so a column order change in the file cannot shift
-    values into the wrong column; unreadable cells become null.
+    values into the wrong column; unreadable cells become null. A missing column is an error.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    cols = [
-        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    if len(missing) == len(schema.fields):
-        raise ValueError(f"{path} has none of the columns {schema.fieldNames()}")
-    return raw.select(*cols)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _month_name(header: str, with_day: bool) -> str | None:
@@ -75,7 +72,8 @@ def read_metric_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_metric_files(spark: SparkSession, paths: list[str], rules: dict[str, str] = METRIC_FILE_RULES) -> dict[str, DataFrame]:
     """Wide metric files by feed table, chosen by the markers in their names.
 
-    Only names containing 'Metro_' count; files of one metric are read together.
+    Only names containing 'Metro_' count. Each file is read by its own header, and a month that
+    a file lacks is null in its rows.
     """
     chosen: dict[str, list[str]] = {}
     for path in paths:
@@ -86,7 +84,10 @@ def read_metric_files(spark: SparkSession, paths: list[str], rules: dict[str, st
             if marker in name:
                 chosen.setdefault(table, []).append(path)
                 break
-    return {table: read_metric_csv(spark, files, table) for table, files in chosen.items()}
+    return {
+        table: reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [read_metric_csv(spark, file, table) for file in files])
+        for table, files in chosen.items()
+    }
 
 
 def read_labor_series(spark: SparkSession, path: str, header: str = "series_id") -> DataFrame:
@@ -104,17 +105,14 @@ def read_labor_series(spark: SparkSession, path: str, header: str = "series_id")
     return rows
 
 
-def read_national_series(spark: SparkSession, path: str, skip_rows: int = 10) -> DataFrame:
-    """The national rate export below its preamble, as (observation_date, UNRATE).
+def read_national_series(spark: SparkSession, path: str) -> DataFrame:
+    """The national rate export as (observation_date, UNRATE).
 
-    The export is one small file of fixed size, so it is read whole and split into
-    numbered lines; the line after the preamble is the header.
+    Data lines are those whose first field is an ISO date, whatever stands before them.
     """
-    text = spark.read.text(path, wholetext=True)
-    lines = text.select(F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
-    body = lines.where((F.col("pos") > skip_rows) & (strip("line") != ""))
-    parts = F.split(F.col("line"), ",", 2)
-    return body.select(
+    lines = spark.read.text(path)
+    parts = F.split(F.col("value"), ",", 2)
+    return lines.where(F.col("value").rlike(r"^\d{4}-\d{2}-\d{2},")).select(
         F.get(parts, 0).alias("observation_date"),
         strip(F.get(parts, 1)).try_cast("double").alias("UNRATE"),
     )

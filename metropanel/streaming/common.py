@@ -11,19 +11,17 @@ from metropanel.session import work_dir
 
 
 def table_stream(
-    spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the parquet files of one feed as they land in ``folder``.
 
-    Files named ``<name>*.parquet`` are picked up in arrival order, a bounded number per
-    micro-batch, with the feed's declared schema.
+    ``<name>*.parquet`` may be files or folders of part files. They are read in arrival order
+    with the feed's declared schema; without a limit, a micro-batch takes all that has landed.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def stream_home(spark: SparkSession, job: str, source: str, home: str | None = None) -> str:

@@ -22,7 +22,7 @@ COLUMNS = ["geo_id", "geo_name", "month", "unemployment_rate"]
 
 
 def start_labor_rates(
-    spark: SparkSession, folder: str, home: str, markets: DataFrame, trigger: dict | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, home: str, markets: DataFrame, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ):
     """Start the metro stream into ``home``/metro; returns the running query."""
     stream = table_stream(spark, folder, "labor_metro", schemas.LABOR_METRO, max_files_per_trigger)

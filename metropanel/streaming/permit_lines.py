@@ -60,7 +60,7 @@ def read_permits(spark: SparkSession, home: str) -> DataFrame:
     return BatchParts(spark, f"{home}/building_permits", schemas.BUILDING_PERMITS).read()
 
 
-def start_permit_lines(spark: SparkSession, folder: str, home: str, trigger: dict | None = None, max_files_per_trigger: int = 1):
+def start_permit_lines(spark: SparkSession, folder: str, home: str, trigger: dict | None = None, max_files_per_trigger: int | None = None):
     stream = table_stream(spark, folder, "permit_lines", schemas.PERMIT_LINES, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: apply_permit_batch(spark, home, df, batch_id)

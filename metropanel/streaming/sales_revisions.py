@@ -71,7 +71,7 @@ def read_sales_quarantine(spark: SparkSession, home: str) -> DataFrame:
     return BatchParts(spark, f"{home}/quarantine", QUARANTINE).read()
 
 
-def start_sales_revisions(spark: SparkSession, folder: str, home: str, trigger: dict | None = None, max_files_per_trigger: int = 1):
+def start_sales_revisions(spark: SparkSession, folder: str, home: str, trigger: dict | None = None, max_files_per_trigger: int | None = None):
     stream = table_stream(spark, folder, "sales_tracker", schemas.SALES_TRACKER, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: apply_sales_batch(spark, home, df, batch_id)

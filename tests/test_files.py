@@ -114,3 +114,25 @@ def test_wide_file_without_region_id_is_rejected(spark, tmp_path):
     pq.write_table(pa.table({"RegionName": ["A"], "m2014_01_31": [1.0]}), tmp_path / "home_values.parquet")
     with pytest.raises(FeedError):
         Feeds(spark, str(tmp_path)).table("home_values")
+
+
+def test_each_metric_file_keeps_its_own_months(spark, tmp_path):
+    head = "RegionID,SizeRank,RegionName,RegionType,StateName"
+    (tmp_path / "Metro_zhvi_a.csv").write_text(f"{head},2020-01-31\n1,1,A,msa,TX,10\n")
+    (tmp_path / "Metro_zhvi_b.csv").write_text(f"{head},2020-02-29\n2,2,B,msa,TX,20\n")
+    both = read_metric_files(spark, [str(tmp_path / f"Metro_zhvi_{x}.csv") for x in "ab"])["home_values"]
+    assert {(r.RegionID, r.m2020_01_31, r.m2020_02_29) for r in both.collect()} == {(1, 10.0, None), (2, None, 20.0)}
+
+
+def test_national_export_with_a_short_preamble(spark, tmp_path):
+    (tmp_path / "UNRATE.csv").write_text("note\nobservation_date,UNRATE\n2020-01-01,3.5\n2020-02-01,\n")
+    got = read_national_series(spark, str(tmp_path / "UNRATE.csv"))
+    assert {tuple(r) for r in got.collect()} == {("2020-01-01", 3.5), ("2020-02-01", None)}
+
+
+def test_csv_table_that_lacks_one_column_is_rejected(spark, tmp_path):
+    import pytest
+
+    (tmp_path / "markets.csv").write_text("GeoID,Geo_Name\n1,A\n")
+    with pytest.raises(ValueError):
+        read_csv_table(spark, str(tmp_path / "markets.csv"), schemas.MARKET_LIST)

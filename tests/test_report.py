@@ -14,6 +14,8 @@ def test_report_sections_and_single_market(spark, data_root, tmp_path):
     assert normalise(tuple(r) for r in changes.collect()) == normalise(
         tuple(r) for r in market_changes_job(spark, folder).collect()
     )
+    # 31080 is surveyed under a legacy code.
+    assert store.read("report_annual_permits").where("geo_id = '31080'").count() > 0
     some = changes.select("geo_id").distinct().orderBy("geo_id").first().geo_id
     publish_market_report(spark, folder, store, geo_ids=[some], prefix="one")
     one = store.read("one_market_changes")

@@ -84,3 +84,22 @@ def test_labor_rates_stream(spark, feeds):
     assert same_rows(result, unemployment_panel_job(spark, str(source)))
     rerun = labor_rates_stream_job(spark, str(arriving), str(home))
     assert same_rows(rerun, result)
+
+
+def test_permit_lines_in_a_folder_of_part_files(spark, feeds):
+    source, arriving, home = feeds
+    spark.read.parquet(str(source / "permit_lines.parquet")).repartition(3).write.parquet(str(arriving / "permit_lines.parquet"))
+    assert same_rows(permit_lines_stream_job(spark, str(arriving), str(home)), building_permits_job(spark, str(source)))
+
+
+def test_labor_rates_in_a_folder_of_part_files(spark, feeds):
+    source, arriving, home = feeds
+    spark.read.parquet(str(source / "labor_metro.parquet")).repartition(3).write.parquet(str(arriving / "labor_metro.parquet"))
+    assert same_rows(labor_rates_stream_job(spark, str(arriving), str(home)), unemployment_panel_job(spark, str(source)))
+
+
+def test_sales_revisions_in_a_folder_of_part_files(spark, feeds):
+    source, arriving, home = feeds
+    spark.read.parquet(str(source / "sales_tracker.parquet")).repartition(3).write.parquet(str(arriving / "sales_tracker.parquet"))
+    expected = sales_feed_typed_job(spark, str(source)).select(*OUTPUT_COLUMNS)
+    assert same_rows(sales_revisions_stream_job(spark, str(arriving), str(home)), expected)
