@@ -21,8 +21,13 @@ from metropanel.llm.workers import ship_library
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-#: Pieces whose ids a task remembers; beyond that it starts to remember anew.
-REMEMBERED_PIECES = 300_000
+#: Pieces whose ids a worker remembers from task to task; beyond that it starts anew.
+REMEMBERED_PIECES = 500_000
+
+#: Pieces of up to so many bytes are merged in a plain list, which is faster than a heap for them.
+SHORT_PIECE = 100
+#: Stands for the rank of two neighbours that don't join.
+NO_RANK = 1 << 31
 
 #: Characters of the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -125,12 +130,14 @@ def piece_starts(points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Return the ids of one piece: join the neighbours of lowest rank, leftmost first, until none has one.
 
-    A heap of pairs keeps this at n log n steps for a piece of n bytes.
+    A heap of pairs keeps this at n log n steps for a long piece of n bytes.
     """
     whole = ranks.get(piece)
     if whole is not None:
         return [whole]
     n = len(piece)
+    if n <= SHORT_PIECE:
+        return _merge_short(piece, ranks)
     ends, before = list(range(1, n + 1)), list(range(-1, n))
     pairs = [(ranks[piece[i : i + 2]], i, i + 2) for i in range(n - 1) if piece[i : i + 2] in ranks]
     heapify(pairs)
@@ -149,6 +156,19 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[i:end]] for i, end in enumerate(ends) if end > 0]
 
 
+def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    cuts = list(range(len(piece) + 1))
+    joined = [ranks.get(piece[i : i + 2], NO_RANK) for i in range(len(piece) - 1)]
+    while joined and (lowest := min(joined)) != NO_RANK:
+        i = joined.index(lowest)
+        del cuts[i + 1], joined[i]
+        if i:
+            joined[i - 1] = ranks.get(piece[cuts[i - 1] : cuts[i + 1]], NO_RANK)
+        if i < len(joined):
+            joined[i] = ranks.get(piece[cuts[i] : cuts[i + 2]], NO_RANK)
+    return [ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file: on each line a token in base64, a space and its id."""
     with open(path, "rb") as lines:
@@ -174,6 +194,11 @@ def _ranks_on_worker(name: str) -> dict[bytes, int]:
     return read_ranks(SparkFiles.get(name))
 
 
+@lru_cache(maxsize=1)
+def _pieces_on_worker(name: str) -> Pieces:
+    return Pieces(_ranks_on_worker(name))
+
+
 @lru_cache(maxsize=2)
 def _bytes_on_worker(name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All tokens' bytes in one array, with first byte and length by id."""
@@ -209,7 +234,7 @@ def _encoded(texts: pa.Array, pieces: Pieces, lengths: np.ndarray) -> Iterator[t
         starts = piece_starts(points, firsts if at_byte is None else np.searchsorted(at_byte, firsts))
         starts = starts if at_byte is None else at_byte[starts]
         cuts = starts.tolist()
-        seen = np.fromiter((pieces[blob[a:b]] for a, b in zip(cuts, [*cuts[1:], len(blob)])), np.int64, len(cuts))
+        seen = np.fromiter(map(pieces.__getitem__, map(blob.__getitem__, map(slice, cuts, [*cuts[1:], len(blob)]))), np.int64, len(cuts))
         ends_of = np.array(pieces.first)
         sizes = ends_of[seen + 1] - ends_of[seen]
         ids = np.array(pieces.ids, np.int32)[ranges(ends_of[seen], sizes)]
@@ -229,7 +254,7 @@ def encode(docs: DataFrame, rank_path: str, id_column: str = "doc_id", text_colu
     name = _ship(docs.sparkSession, rank_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(_ranks_on_worker(name))
+        pieces = _pieces_on_worker(name)
         lengths = _bytes_on_worker(name)[2]
         for batch in batches:
             for first, last, ids, ends in _encoded(batch.column(1), pieces, lengths):
