@@ -16,7 +16,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metropanel.llm.arrays import ranges, text_slices
+from metropanel.llm.arrays import hash_spans, ranges, text_slices
 from metropanel.llm.workers import ship_library
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -233,8 +233,11 @@ def _encoded(texts: pa.Array, pieces: Pieces, lengths: np.ndarray) -> Iterator[t
         firsts = offsets[:-1][np.diff(offsets) > 0]
         starts = piece_starts(points, firsts if at_byte is None else np.searchsorted(at_byte, firsts))
         starts = starts if at_byte is None else at_byte[starts]
-        cuts = starts.tolist()
-        seen = np.fromiter(map(pieces.__getitem__, map(blob.__getitem__, map(slice, cuts, [*cuts[1:], len(blob)]))), np.int64, len(cuts))
+        stops = np.append(starts[1:], len(blob))[: len(starts)]
+        # Equal pieces are found by a 64-bit hash within the slice, and each is looked up once.
+        _, one, which = np.unique(hash_spans(data, starts, stops), return_index=True, return_inverse=True)
+        spans = map(slice, starts[one].tolist(), stops[one].tolist())
+        seen = np.fromiter(map(pieces.__getitem__, map(blob.__getitem__, spans)), np.int64, len(one))[which]
         ends_of = np.array(pieces.first)
         sizes = ends_of[seen + 1] - ends_of[seen]
         ids = np.array(pieces.ids, np.int32)[ranges(ends_of[seen], sizes)]
