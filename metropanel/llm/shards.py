@@ -9,82 +9,72 @@ from pyspark.sql import functions as F
 
 from metropanel.llm.components import checkpoint
 
-#: Virtual slots, and the parts into which each one's records fall. Their product bounds the
-#: map and every table that is collected here.
+#: Virtual slots; they bound the map and every table of slots. Positions are counted in parts of a slot.
 SLOTS, PARTS = 2048, 32
 
-MAP = "version int, slot int, part int, bytes bigint, shard int"
+MAP = "version int, slot int, bytes bigint, shard int"
 
 
-def place(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def place(docs: DataFrame, shards: int = 8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return (id, size, text_crc32, slot, part) of every row.
 
-    The size is the text's UTF-8 bytes plus 1; a null text has none. Equal texts share a slot,
-    and ids spread a slot over its parts.
+    The size is the text's UTF-8 bytes plus 1; a null text has none. Equal texts share a slot.
+    Only a text whose copies have over half of a shard's fair share of all bytes is spread over
+    the slots by id; there are fewer than 2 * shards of these.
     """
     text = F.coalesce(text_column, F.lit(""))
-    return docs.select(
-        F.col(id_column).alias("id"),
-        (F.octet_length(text) + F.lit(1)).cast("bigint").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(SLOTS)).cast("int").alias("slot"),
-        F.pmod(F.xxhash64(F.col(id_column), F.lit("part")), F.lit(PARTS)).cast("int").alias("part"),
+    texts = checkpoint(
+        docs.select(
+            F.col(id_column).alias("id"),
+            (F.octet_length(text) + F.lit(1)).cast("bigint").alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.xxhash64(text).alias("digest"),
+            F.pmod(F.xxhash64(F.col(id_column), F.lit("part")), F.lit(PARTS)).cast("int").alias("part"),
+        )
     )
+    total = texts.agg(F.sum("size")).first()[0] or 0
+    heavy = texts.groupBy("digest").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > total / shards / 2)
+    spread = F.col("digest").isin([row.digest for row in heavy.collect()])
+    key = F.when(spread, F.xxhash64("digest", "id")).otherwise(F.col("digest"))
+    return texts.select("id", "size", "text_crc32", F.pmod(key, F.lit(SLOTS)).cast("int").alias("slot"), "part")
 
 
-def slot_sizes(placed: DataFrame) -> list[tuple[int, int, int]]:
-    """Return (slot, part, bytes) of all parts in use, at most SLOTS * PARTS of them."""
-    return [tuple(row) for row in placed.groupBy("slot", "part").agg(F.sum("size")).orderBy("slot", "part").collect()]
+def assign(sizes: dict[int, int], shards: int, old: dict[int, int] | None = None) -> dict[int, int]:
+    """Map every slot to one of ``shards`` shards so that their bytes are near equal.
 
-
-def assign(sizes: list[tuple[int, int, int]], shards: int, old: dict[tuple[int, int], int] | None = None) -> dict[tuple[int, int], int]:
-    """Map every (slot, part) to one of ``shards`` shards so that their bytes are near equal.
-
-    A slot moves as a whole, so equal texts stay together, unless it has over half of a
-    shard's fair share; then its parts move singly. Units go to the smallest shard, largest
-    first. With an ``old`` map, units stay where they are as long as their shard exists and
-    isn't over its share, so that a changed number of shards moves little.
+    Slots go to the smallest shard, largest first. With an ``old`` map they stay where they
+    are as long as their shard exists and isn't over its share, so that a changed number of
+    shards moves little.
     """
-    totals: dict[int, int] = {}
-    for slot, _, size in sizes:
-        totals[slot] = totals.get(slot, 0) + size
-    fair = sum(totals.values()) / shards
-    units: dict[tuple[int, int | None], list] = {}
-    for slot, part, size in sizes:
-        unit = units.setdefault((slot, part if totals[slot] > fair / 2 else None), [0, []])
-        unit[0] += size
-        unit[1].append((slot, part))
+    fair = sum(sizes.values()) / shards
     loads, free, found = [0] * shards, [], {}
-    for size, parts in sorted(units.values(), key=lambda unit: (-unit[0], unit[1])):
-        shard = old.get(parts[0], shards) if old else shards
+    for slot, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+        shard = old.get(slot, shards) if old else shards
         if shard < shards and loads[shard] + size <= fair:
             loads[shard] += size
-            found |= dict.fromkeys(parts, shard)
+            found[slot] = shard
         else:
-            free.append((size, parts))
+            free.append((slot, size))
     heap = [(load, shard) for shard, load in enumerate(loads)]
     heapify(heap)
-    for size, parts in free:
+    for slot, size in free:
         load, shard = heap[0]
         heapreplace(heap, (load + size, shard))
-        found |= dict.fromkeys(parts, shard)
+        found[slot] = shard
     return found
 
 
-def map_table(spark: SparkSession, sizes: list[tuple[int, int, int]], shards: dict[tuple[int, int], int], version: int) -> DataFrame:
-    """Return a slot map as a table, to be appended to the stored versions."""
-    return spark.createDataFrame([(version, slot, part, size, shards[slot, part]) for slot, part, size in sizes], MAP)
-
-
 def rebalance(placed: DataFrame, maps: DataFrame | None, shards: int) -> DataFrame:
     """Return the next version of the slot map for today's sizes and number of shards.
 
-    ``maps`` holds the versions stored so far, or is None for the first.
+    ``maps`` holds the versions stored so far, or is None for the first. The result is a table
+    to be appended to them.
     """
     newest = maps.agg(F.max("version")).first()[0] if maps is not None else None
-    old = {} if newest is None else {(row.slot, row.part): row.shard for row in maps.where(F.col("version") == newest).collect()}
-    sizes = slot_sizes(placed)
-    return map_table(placed.sparkSession, sizes, assign(sizes, shards, old), (newest or 0) + 1)
+    old = {} if newest is None else {row.slot: row.shard for row in maps.where(F.col("version") == newest).collect()}
+    sizes = {row.slot: row.bytes for row in placed.groupBy("slot").agg(F.sum("size").alias("bytes")).collect()}
+    found = assign(sizes, shards, old)
+    return placed.sparkSession.createDataFrame([((newest or 0) + 1, slot, size, found[slot]) for slot, size in sizes.items()], MAP)
 
 
 def shard(docs: DataFrame, shards: int = 8, maps: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -94,10 +84,10 @@ def shard(docs: DataFrame, shards: int = 8, maps: DataFrame | None = None, id_co
     within each part of a slot and then moved by what lies before the part, so no task sees a
     whole shard.
     """
-    placed = checkpoint(place(docs, id_column, text_column))
-    slots = rebalance(placed, maps, shards).select("slot", "part", "shard")
+    placed = place(docs, shards, id_column, text_column)
+    slots = rebalance(placed, maps, shards).select("slot", "shard")
     before = Window.partitionBy("shard").orderBy("slot", "part").rowsBetween(Window.unboundedPreceding, -1)
-    counted = placed.groupBy("slot", "part").agg(F.count("*").alias("n")).join(slots, ["slot", "part"])
+    counted = placed.groupBy("slot", "part").agg(F.count("*").alias("n")).join(slots, "slot")
     offsets = counted.select("slot", "part", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     within = F.row_number().over(Window.partitionBy("slot", "part").orderBy("id", "text_crc32")) - 1
     return (

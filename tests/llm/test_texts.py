@@ -19,6 +19,10 @@ def test_shards_have_near_equal_bytes_and_gapless_positions(spark):
         loads[row.shard] += row["size"]
     assert set(loads) == set(range(8)) and max(loads.values()) < 1.05 * min(loads.values())
     assert all(sorted(p) == list(range(len(p))) for p in positions.values())
+    together = defaultdict(set)
+    for row in found:
+        together[row.text_crc32].add(row.shard)
+    assert [crc for crc, places in together.items() if len(places) > 1] == [zlib.crc32(b"hot text " * 20)]
     assert shards.shard(documents(spark, [])).count() == 0
 
 
@@ -26,7 +30,7 @@ def test_a_new_version_of_the_slot_map_moves_little(spark):
     placed = shards.place(documents(spark, [(k, text) for k, text in enumerate(prose(600, 30))]))
     first = shards.rebalance(placed, None, 8)
     second = shards.rebalance(placed, first, 9)
-    both = first.alias("a").join(second.alias("b"), ["slot", "part"])
+    both = first.alias("a").join(second.alias("b"), "slot")
     assert both.where("a.shard != b.shard").count() < 0.25 * both.count()
     assert second.select("version").distinct().first().version == 2
 
