@@ -156,7 +156,8 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     sized = checkpoint(word_counts(docs, id_column, source_column, text_column))
     aims = checkpoint(targets(sized))
     slots = draw(aims)
-    times = slots.groupBy("source", "block").agg(F.count("*").alias("times"))
+    # Spark estimates the drawn blocks by the few runs they come from, and would broadcast them all.
+    times = slots.groupBy("source", "block").agg(F.count("*").alias("times")).hint("merge")
     packed = pack(sized).withColumn("row", F.monotonically_increasing_id())
     packed = checkpoint(packed)
     first, last = F.floor(F.col("start") / BLOCK_WORDS), F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
