@@ -1,37 +1,36 @@
 """Choosing one row per key, and numbering rows within groups.
 
-``best_per_key`` and ``first_per_key`` are aggregates (``max_by`` / ``min_by`` over an
-ordering struct), so Spark combines partially on the map side: a key that holds many
-revisions or copies is reduced to one row per task before the shuffle and never has
-to be gathered in one task, as a window over that key would be.
+``best_per_key`` and ``first_per_key`` are plain ``max`` and ``min`` aggregates over one
+struct that holds each column once, so Spark combines partially on the map side: a key
+that holds many revisions or copies is reduced to one row per task before the shuffle and
+never has to be gathered in one task, as a window over that key would be.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def best_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the row with the greatest ``order`` tuple per key (nulls rank lowest).
+def _pick(df: DataFrame, keys: list[str], order: list[str], choose: Callable[[Column], Column]) -> DataFrame:
+    values = [*order, *(c for c in df.columns if c not in keys and c not in order)]
+    picked = df.groupBy(*keys).agg(choose(F.struct(*values)).alias("_row"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
+
+
+def best_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Keep the row with the greatest ``order`` columns per key (nulls rank lowest).
 
-    Every column takes part in the ordering after ``order`` so the pick is deterministic
-    even among rows that tie on it.
+    The other columns decide among rows that tie on these, so the pick is deterministic.
     """
-    cols = list(df.columns)
-    payload = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*order, *[F.col(c).alias(f"_tie_{i}") for i, c in enumerate(cols)])
-    picked = df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("_row"))
-    return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-
-
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the row with the smallest ``order`` tuple per key (nulls rank lowest)."""
-    cols = list(df.columns)
-    payload = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*order, *[F.col(c).alias(f"_tie_{i}") for i, c in enumerate(cols)])
-    picked = df.groupBy(*keys).agg(F.min_by(payload, ordering).alias("_row"))
-    return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    return _pick(df, keys, order, F.max)
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Keep the row with the smallest ``order`` columns per key (nulls rank lowest)."""
+    return _pick(df, keys, order, F.min)
 
 
 def positions(df: DataFrame, partition: list[str], order: list[Column], name: str) -> DataFrame:

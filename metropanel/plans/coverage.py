@@ -16,7 +16,7 @@ from metropanel.plans.labor import area_code, labor_series_parse, national_rate_
 from metropanel.plans.markets import market_list
 from metropanel.plans.permits import building_permits
 from metropanel.plans.population import population_history
-from metropanel.plans.sales import newest_revisions, typed_rows
+from metropanel.plans.sales import typed_rows
 from metropanel.plans.demographics import market_multipliers
 from metropanel.sources.feeds import Feeds
 
@@ -63,7 +63,7 @@ def national_feed_rows(
     home_values: DataFrame,
     rent_index: DataFrame,
     national_rates: DataFrame,
-    current_sales: DataFrame,
+    sales: DataFrame,
     first: dt.date = dt.date(2012, 1, 1),
     last: dt.date = dt.date(2026, 12, 1),
 ) -> DataFrame:
@@ -78,7 +78,7 @@ def national_feed_rows(
         "home_value_national": national_cells(home_values),
         "rent_national": national_cells(rent_index),
         "labor_national": national_rates.where(F.col("unemployment_rate").isNotNull()).select("month").distinct(),
-        "sales_national": current_sales.where(F.col("geo_id") == codes.NATIONAL_ID).select("month").distinct(),
+        "sales_national": sales.where(F.col("geo_id") == codes.NATIONAL_ID).select("month").distinct(),
     }
     out = month_calendar(spark, first, last)
     for flag, months in sets.items():
@@ -98,5 +98,5 @@ def national_feed_rows_job(spark: SparkSession, folder: str) -> DataFrame:
         feeds.table("home_values"),
         feeds.table("rent_index"),
         national_rate_series(feeds.table("labor_national")),
-        newest_revisions(typed_rows(feeds.table("sales_tracker"))),
+        typed_rows(feeds.table("sales_tracker")),
     )

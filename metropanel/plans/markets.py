@@ -41,7 +41,7 @@ def market_list(raw: DataFrame) -> DataFrame:
 def enrichment_rows(raw: DataFrame) -> DataFrame:
     """One enrichment row per geography: exact repeats collapse, and among differing
     rows of one id the smallest OBJECTID wins."""
-    return first_per_key(raw.where(F.col("StdGeographyID").isNotNull()), ["StdGeographyID"], [F.col("OBJECTID")])
+    return first_per_key(raw.where(F.col("StdGeographyID").isNotNull()), ["StdGeographyID"], ["OBJECTID"])
 
 
 def market_attributes(markets: DataFrame, enrichment: DataFrame) -> DataFrame:

@@ -182,7 +182,7 @@ def permit_dedupe(lines: DataFrame, years: tuple[int, int] = MONTHLY_YEARS) -> D
     """Monthly permits with repeated survey lines removed: first (file, line) per market-month."""
     wanted = lines.where(F.col("file_name").isin(monthly_files(*years)))
     rows = permit_rows(wanted)
-    first = first_per_key(rows, ["geo_id", "month"], [F.col("file_name"), F.col("line_no")])
+    first = first_per_key(rows, ["geo_id", "month"], ["file_name", "line_no"])
     return first.select("geo_id", "geo_name", "month", *PERMIT_COUNTS)
 
 

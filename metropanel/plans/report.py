@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metropanel.functions.codes import PERMIT_CODE_RECODES, recode
+from metropanel.functions.codes import NATIONAL_ID, PERMIT_CODE_RECODES, recode
 from metropanel.plans.demographics import demographic_display, demographic_profile
 from metropanel.plans.permits import annual_permits
-from metropanel.plans.sales import market_changes, national_comparison, newest_revisions, typed_rows
+from metropanel.plans.sales import market_changes, market_rows, national_comparison, newest_revisions, typed_rows
 from metropanel.sources.feeds import Feeds
 from metropanel.sources.tables import TableStore, publish_section, work_store
 
@@ -69,10 +69,18 @@ def _only(sections: dict[str, DataFrame], geo_ids: list[str] | None) -> dict[str
     return {name: df.where(F.col("geo_id").isin(geo_ids)) for name, df in sections.items()}
 
 
+def _current_sales(feeds: Feeds, geo_ids: list[str] | None) -> DataFrame:
+    """Newest sales rows of the chosen markets, and of the nation they are compared with."""
+    typed = typed_rows(market_rows(feeds.table("sales_tracker")))
+    if geo_ids is not None:
+        typed = typed.where(F.col("geo_id").isin([*geo_ids, NATIONAL_ID]))
+    return newest_revisions(typed)
+
+
 def report_sections(spark: SparkSession, folder: str, geo_ids: list[str] | None = None) -> dict[str, DataFrame]:
     """The report sections as plans (nothing written)."""
     feeds = Feeds(spark, folder)
-    current = newest_revisions(typed_rows(feeds.table("sales_tracker")))
+    current = _current_sales(feeds, geo_ids)
     return _only(_sections(feeds, current, national_comparison(current)), geo_ids)
 
 
@@ -86,9 +94,7 @@ def publish_market_report(
     the sales feed three times.
     """
     feeds = Feeds(spark, folder)
-    commits = {"sales_current": store.publish(
-        newest_revisions(typed_rows(feeds.table("sales_tracker"))), f"{prefix}_sales_current"
-    )}
+    commits = {"sales_current": store.publish(_current_sales(feeds, geo_ids), f"{prefix}_sales_current")}
     current = store.read(f"{prefix}_sales_current")
     commits["national_comparison"] = publish_section(store, f"{prefix}_national_comparison", national_comparison(current))
     comparison = store.read(f"{prefix}_national_comparison")

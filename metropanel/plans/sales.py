@@ -74,11 +74,21 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def market_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows of every region that any row calls a metro or the nation.
+
+    Zip, city and county rows, most of the feed, are gone before revisions are chosen. A
+    region goes or stays as a whole: its newest revision may carry another type than the rest.
+    """
+    nation = codes.recode(codes.id_text("table_id"), codes.SALES_ID_RECODES) == codes.NATIONAL_ID
+    markets = raw.where(F.col("region_type").isin(*MARKET_TYPES) | nation).select("table_id").distinct()
+    return raw.join(markets, "table_id", "left_semi")
+
+
 def newest_revisions(typed: DataFrame) -> DataFrame:
     """One row per (table_id, month): the newest last_updated, then the larger
     new_listings, then the larger median_dom (nulls lowest)."""
-    order = [F.col("last_updated"), F.col("new_listings"), F.col("median_dom")]
-    return best_per_key(typed, ["table_id", "month"], order)
+    return best_per_key(typed, ["table_id", "month"], ["last_updated", "new_listings", "median_dom"])
 
 
 def sales_feed_typed(raw: DataFrame) -> DataFrame:
@@ -280,6 +290,10 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return newest_revisions(typed_rows(_raw(spark, folder)))
 
 
+def _current_markets(spark: SparkSession, folder: str) -> DataFrame:
+    return newest_revisions(typed_rows(market_rows(_raw(spark, folder))))
+
+
 def sales_feed_typed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The typed feed; rows that cannot be typed are published with their reason as
     sales_quarantine."""
@@ -293,22 +307,22 @@ def sales_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_snapshot(_current(spark, folder))
+    return sales_snapshot(_current_markets(spark, folder))
 
 
 def market_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the market-change section, partitioned by market, and return it."""
     store = work_store(spark, folder)
-    publish_section(store, "market_changes", market_changes(_current(spark, folder)))
+    publish_section(store, "market_changes", market_changes(_current_markets(spark, folder)))
     return store.read("market_changes")
 
 
 def price_drop_change_legacy_job(spark: SparkSession, folder: str) -> DataFrame:
-    return price_drop_change_legacy(_current(spark, folder))
+    return price_drop_change_legacy(_current_markets(spark, folder))
 
 
 def market_name_latest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return market_name_latest(_current(spark, folder))
+    return market_name_latest(_current_markets(spark, folder))
 
 
 def publish_national_comparison(store, comparison: DataFrame) -> DataFrame:
@@ -324,11 +338,11 @@ def publish_national_comparison(store, comparison: DataFrame) -> DataFrame:
 
 
 def national_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_national_comparison(work_store(spark, folder), national_comparison(_current(spark, folder)))
+    return publish_national_comparison(work_store(spark, folder), national_comparison(_current_markets(spark, folder)))
 
 
 def sale_price_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sale_price_ratio(national_comparison(_current(spark, folder)))
+    return sale_price_ratio(national_comparison(_current_markets(spark, folder)))
 
 
 def late_sales_rows_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +358,7 @@ def subregion_price_spread_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sale_price_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sale_price_quantiles(_current(spark, folder))
+    return sale_price_quantiles(_current_markets(spark, folder))
 
 
 def sales_change_check_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ values = st.one_of(st.none(), st.integers(min_value=0, max_value=3))
 @given(st.lists(st.tuples(st.integers(0, 3), values, values, st.integers(0, 5)), min_size=1, max_size=40))
 def test_best_per_key_is_the_maximum(spark, rows):
     df = spark.createDataFrame(rows, "k int, a int, b int, c int")
-    got = {r.k: (r.a, r.b, r.c) for r in best_per_key(df, ["k"], [F.col("a"), F.col("b")]).collect()}
+    got = {r.k: (r.a, r.b, r.c) for r in best_per_key(df, ["k"], ["a", "b"]).collect()}
 
     def rank(row):
         # nulls rank lowest, then every column in order
