@@ -23,7 +23,7 @@ current AS (
 ),
 names AS (
     SELECT geo_id,
-           coalesce(arg_max(parent_metro_region, month) FILTER (WHERE parent_metro_region IS NOT NULL), 'United States') AS geo_name
+           arg_max(parent_metro_region, month) FILTER (WHERE parent_metro_region IS NOT NULL) AS geo_name
     FROM current WHERE region_type = 'metro' GROUP BY geo_id
 ),
 comparison AS (

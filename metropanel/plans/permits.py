@@ -143,7 +143,7 @@ def annual_permits(
     )
     monthly = permit_rows(lines.where(F.col("file_name").isin(monthly_files(open_year, open_year))), recode_ids=False)
     opened = monthly.groupBy("geo_id").agg(
-        F.min_by("geo_name", F.struct("month", "geo_name")).alias("geo_name"),
+        F.min_by("geo_name", F.when(F.col("month").isNotNull(), F.struct("month", "geo_name"))).alias("geo_name"),
         *[F.sum(c).alias(c) for c in PERMIT_COUNTS],
     ).select("geo_id", "geo_name", F.lit(open_year).alias("year"), *PERMIT_COUNTS)
     result = closed.unionByName(opened)

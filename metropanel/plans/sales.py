@@ -157,10 +157,12 @@ def market_name_latest(typed_current: DataFrame) -> DataFrame:
 def national_comparison(typed_current: DataFrame) -> DataFrame:
     """Each metro month paired with the national values of the same month.
 
+    A metro has its newest name, or none if no row names it.
     The national side has one row per month, a small dimension broadcast by size.
     """
     metros = _markets(typed_current)
-    names = market_name_latest(typed_current.where(F.col("region_type") == "metro")).select("geo_id", "geo_name")
+    named = F.when(F.col("parent_metro_region").isNotNull(), F.struct("month", "parent_metro_region"))
+    names = metros.groupBy("geo_id").agg(F.max(named)["parent_metro_region"].alias("geo_name"))
     national = typed_current.where(F.col("geo_id") == codes.NATIONAL_ID).select(
         "month",
         F.col("median_sale_price").alias("us_median_sale_price"),

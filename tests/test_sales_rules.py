@@ -3,19 +3,28 @@
 import datetime as dt
 
 from metropanel import schemas
-from metropanel.plans.sales import sales_feed_typed, sales_quarantine
+from metropanel.plans.sales import (
+    market_changes,
+    market_rows,
+    national_comparison,
+    newest_revisions,
+    sales_feed_typed,
+    sales_quarantine,
+    typed_rows,
+)
 
 T0 = dt.datetime(2021, 1, 5, tzinfo=dt.timezone.utc)
 T1 = dt.datetime(2021, 2, 5, tzinfo=dt.timezone.utc)
 
 
-def row(table_id, period, price, updated=T0, new_listings=1.0, median_dom=10.0, parent="Alder, TX metro area"):
+def row(table_id, period, price, updated=T0, new_listings=1.0, median_dom=10.0, parent="Alder, TX metro area", **more):
     values = {name: None for name in schemas.SALES_TRACKER.fieldNames()}
     values.update(
         table_id=table_id, region_type="metro", region="Alder", period_begin=period,
         parent_metro_region=parent, median_sale_price=price, last_updated=updated,
         new_listings=new_listings, median_dom=median_dom,
     )
+    values.update(more)
     return tuple(values[n] for n in schemas.SALES_TRACKER.fieldNames())
 
 
@@ -44,3 +53,43 @@ def test_newest_revision_and_recodes(spark):
         ("31080", dt.date(2020, 1, 1)): ("Alder, TX metro area", 320000.0, 2.0),
         ("99999", dt.date(2020, 1, 1)): ("United States", 250500.0, 1.0),
     }
+
+
+def test_market_changes_keeps_three_months_and_changes_of_the_newest(spark):
+    months = [f"2020-{m:02d}-01" for m in range(1, 13)] + ["2021-01-01", "2021-03-01"]
+    raw = [
+        row(5, month, f"${200 + k}K", new_listings=2.675, price_drops=0.25, price_drops_mom=0.012345, price_drops_yoy=-0.5, median_dom_yoy=3.0)
+        for k, month in enumerate(months)
+    ]
+    raw += [row(6, "2020-01-01", "$1K", region_type="zip code")]
+    current = newest_revisions(typed_rows(market_rows(spark.createDataFrame(raw, schemas.SALES_TRACKER))))
+    got = {r.month: r for r in market_changes(current).collect()}
+    newest, before, year_back = dt.date(2021, 3, 1), dt.date(2021, 1, 1), dt.date(2020, 2, 1)
+    assert set(got) == {newest, before, year_back}
+    assert [got[m].median_sale_price for m in (newest, before, year_back)] == [213000.0, 212000.0, 201000.0]
+    assert all((r.geo_id, r.new_listings, r.price_drops) == ("5", 2.68, "25.0%") for r in got.values())
+    assert (got[newest].price_drops_month_change, got[newest].price_drops_year_change, got[newest].dom_year_change) == ("1.23%", "-50.0%", 3.0)
+    assert (got[before].price_drops_month_change, got[before].dom_year_change) == (None, None)
+
+
+def test_national_comparison_pairs_months_and_names_markets(spark):
+    raw = [
+        row(1400, "2020-01-01", "$300K", parent=None, region_type="national", months_of_supply=2.0),
+        row(1400, "2020-03-01", "$320K", parent=None, region_type="national", months_of_supply=None),
+        row(5, "2020-01-01", "$100K", parent="Old name", months_of_supply=1.125),
+        row(5, "2020-02-01", "$110K", parent="New name"),
+        row(5, "2020-03-01", "$120K", parent=None, months_of_supply=4.0),
+        row(6, "2020-01-01", "$90K", parent=None),
+    ]
+    current = newest_revisions(typed_rows(market_rows(spark.createDataFrame(raw, schemas.SALES_TRACKER))))
+    got = sorted(tuple(r) for r in national_comparison(current).collect())
+    assert got == [
+        ("5", "New name", dt.date(2020, 1, 1), 2, 100000.0, 300000.0, 1.12, 2.0),
+        ("5", "New name", dt.date(2020, 3, 1), 1, 120000.0, 320000.0, 4.0, None),
+        ("6", None, dt.date(2020, 1, 1), 1, 90000.0, 300000.0, None, 2.0),
+    ]
+
+
+def test_a_market_keeps_revisions_of_another_type(spark):
+    raw = [row(5, "2020-01-01", "$1K"), row(5, "2020-01-01", "$2K", updated=T1, region_type="county"), row(6, "2020-01-01", "$3K", region_type="county")]
+    assert sorted(r.median_sale_price for r in market_rows(spark.createDataFrame(raw, schemas.SALES_TRACKER)).collect()) == ["$1K", "$2K"]
