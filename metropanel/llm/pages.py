@@ -35,30 +35,86 @@ ASIDE_NAMES = set(
 WHOLE = {"html", "body", "article", "main"}
 #: What an opening tag ends, as browsers have it, if it is open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Asides that can be longer than the article, so their length doesn't make them wrappers.
+BESIDE = ASIDE - {"form"}
+BESIDE_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
+#: Characters outside links from which a block counts as a paragraph.
+PARAGRAPH = 25
+#: Containers with this share of the best one's own points belong to the text too.
+SCORED = 0.2
 #: Share of a part's characters in links from which it counts as a menu.
 LINKED = 0.5
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "aside", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "aside", "whole", "points", "own", "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Node | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
-        self.points, self.chars, self.linked = 0.0, 0, 0
+    def __init__(self, tag: str, parent: _Node | None):
+        self.tag, self.parent = tag, parent
+        self.aside: _Aside | None = parent and parent.aside
+        self.whole = tag in ("article", "main") or parent is not None and parent.whole
+        self.points, self.own, self.chars, self.linked = 0.0, 0.0, 0, 0
 
 
-def _is_aside(tag: str, attributes: str, inside: set[str]) -> bool:
-    if tag in ASIDE or tag == "header" and not inside & {"article", "main"}:
-        return True
+class _Aside:
+    """An element marked as an aside, with the paragraph characters in it: all, and those of articles."""
+
+    __slots__ = ("outer", "beside", "inner", "here", "held", "left_out")
+
+    def __init__(self, outer: _Aside | None, beside: bool):
+        self.outer, self.beside = outer, beside
+        self.inner: list[_Aside] = []
+        self.here, self.held, self.left_out = [0, 0], [0, 0], True
+
+
+def _aside(tag: str, attributes: str, node: _Node) -> _Aside | None:
+    """Return the aside that an element inside ``node`` opens, if it does."""
+    if tag in ASIDE or tag == "header" and not node.whole:
+        return _Aside(node.aside, tag in BESIDE or tag == "header")
     if tag in WHOLE or not attributes:
-        return False
-    named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", named))
+        return None
+    named = set(re.split(r"[^a-z0-9]+", " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()))
+    return None if ASIDE_NAMES.isdisjoint(named) else _Aside(node.aside, not BESIDE_NAMES.isdisjoint(named))
+
+
+def _open_wrappers(asides: list[_Aside], found: list[tuple[_Node, str, int]]) -> None:
+    """Unmark the asides that are wrappers of the page's text, from the outermost inwards.
+
+    If no paragraph is outside asides, those that hold the most, or the articles, are wrappers.
+    Otherwise it takes the only articles or over half of the paragraphs, and comments, menus and
+    the like never count.
+    """
+    counted = [block for block in found if block[0].whole or len(block[1]) - block[2] >= PARAGRAPH] or found
+    free, total = [0, 0], 0
+    for node, text, linked in counted:
+        size = len(text) - linked
+        total += size
+        here = node.aside.here if node.aside else free
+        here[0] += size
+        here[1] += size * node.whole
+    for aside in reversed(asides):
+        aside.held = [aside.held[k] + aside.here[k] for k in (0, 1)]
+        if aside.outer:
+            aside.outer.inner.append(aside)
+            aside.outer.held = [aside.outer.held[k] + aside.held[k] for k in (0, 1)]
+    level = [aside for aside in asides if not aside.outer]
+    while level:
+        if free[0]:
+            wrappers = [a for a in level if not a.beside and not free[1] and (a.held[1] or 2 * a.held[0] > total)]
+        else:
+            kind = int(any(a.held[1] for a in level))
+            most = max(a.held[kind] for a in level)
+            wrappers = [a for a in level if most and 2 * a.held[kind] >= most]
+        for aside in wrappers:
+            aside.left_out = False
+            free = [free[k] + aside.here[k] for k in (0, 1)]
+        level = [inner for aside in wrappers for inner in aside.inner]
 
 
 def blocks(html: str) -> list[tuple[_Node, str, int]]:
-    """Return (element, text, characters in links) of the text blocks of a page, in order."""
-    node = _Node("html", None, False)
+    """Return (element, text, characters in links) of the text blocks of a page outside asides, in order."""
+    node = _Node("html", None)
+    asides: list[_Aside] = []
     found: list[tuple[_Node, str, int]] = []
     texts: list[str] = []
     links = linked = at = 0
@@ -67,7 +123,7 @@ def blocks(html: str) -> list[tuple[_Node, str, int]]:
         nonlocal linked
         text = " ".join(unescape("".join(texts)).split()) if texts else ""
         texts.clear()
-        if text and not node.aside:
+        if text:
             holder = node
             while holder.tag in INLINE and holder.parent:
                 holder = holder.parent
@@ -105,18 +161,34 @@ def blocks(html: str) -> list[tuple[_Node, str, int]]:
             links = 0
         links += tag == "a"
         if tag in INLINE:
-            node = _Node(tag, node, node.aside)
+            node = _Node(tag, node)
             continue
-        inside, above = set(), node
-        if tag == "header":
-            while above:
-                inside.add(above.tag)
-                above = above.parent
-        node = _Node(tag, node, node.aside or _is_aside(tag, mark[4], inside))
+        aside = _aside(tag, mark[4], node)
+        node = _Node(tag, node)
+        if aside:
+            node.aside = aside
+            asides.append(aside)
     if at < len(html):
         texts.append(re.sub(r"<[^<>]*\Z", "", html[at:]))
     close()
-    return found
+    _open_wrappers(asides, found)
+    return [block for block in found if not (block[0].aside and block[0].aside.left_out)]
+
+
+def _common(nodes: list[_Node]) -> _Node:
+    """Return the lowest element that is or holds each of some elements."""
+    path: list[_Node] = []
+    part: _Node | None = nodes[0]
+    while part:
+        path.append(part)
+        part = part.parent
+    place = {part: k for k, part in enumerate(path)}
+    highest = 0
+    for part in nodes[1:]:
+        while part not in place:
+            part = part.parent
+        highest = max(highest, place[part])
+    return path[highest]
 
 
 def main_text(html: str) -> str:
@@ -124,13 +196,15 @@ def main_text(html: str) -> str:
 
     Each block gives its container points for itself, its commas and its length, and every
     further ancestor half of those below. Points count less the more of a container's text is
-    in links. The best container is kept with its siblings, but for link lists; an article
-    element around it is taken whole.
+    in links. An article element around the best container is taken whole. Without one, the
+    smallest element around it and all others that score well by their own blocks is kept, but
+    for link lists.
     """
     found = blocks(html)
     containers: dict[_Node, None] = {}
     for node, text, linked in found:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
+        (node.parent or node).own += points
         part = node
         while part:
             part.chars += len(text)
@@ -142,11 +216,15 @@ def main_text(html: str) -> str:
             part = part.parent
     if not containers:
         return ""
-    best = max(containers, key=lambda c: c.points * (1 - c.linked / max(1, c.chars)))
+    unlinked = lambda c: 1 - c.linked / max(1, c.chars)
+    best = max(containers, key=lambda c: c.points * unlinked(c))
     above = best
     while above and above.tag not in ("article", "main"):
         above = above.parent
     around = above or best.parent or best
+    if not above:
+        least = SCORED * max(c.own * unlinked(c) for c in containers)
+        around = _common([around, *(c for c in containers if c.own and c.own * unlinked(c) >= least and c.linked < LINKED * max(1, c.chars))])
     kept = []
     for node, text, _ in found:
         part = node

@@ -113,6 +113,33 @@ PAGE = """<html><head><title>T</title><style>p{}</style><script>var a = "<p>no</
 <div id="comments"><p>A reader, who has much to say, says it here, at length.</p></div><footer>End</footer></body></html>"""
 
 
+LONG = "A sentence of the text, long enough to count, is here."
+
+
+def test_wrappers_named_like_asides_keep_their_article():
+    post = f"<div class='post'><p>{LONG}</p><p>{LONG} Again.</p></div>"
+    menu = "<nav><a href='/'>Home</a></nav><div class='sidebar'><p>Some words beside the text, for a while.</p></div>"
+    expected = f"{LONG}\n{LONG} Again."
+    for page in (
+        f"<form id='f'>{menu}{post}</form>",
+        f"<div class='site has-sidebar'>{menu}{post}</div><footer><p>{LONG}</p></footer>",
+        f"<form><div class='site has-sidebar'>{menu}<main>{post}</main></div></form><div><p>{LONG}</p></div>",
+        f"<form><article><p>{LONG}</p><p>{LONG} Again.</p></article></form><footer>{LONG * 20}</footer>",
+        f"{post}<div id='comments'><p>{LONG * 20}</p></div>",
+        f"<article>{post}</article><div class='related'><article>{LONG * 20}</article></div>",
+    ):
+        assert pages.main_text(page) == expected, page
+    assert pages.main_text("<form><p>Short.</p></form>") == "Short."
+    assert expected in pages.main_text(f"<div class='has-sidebar'><main>{post}</main></div><div><p>{LONG * 20}</p></div>")
+
+
+def test_rows_of_a_layout_stay_together():
+    row = "<div class='row'><div class='col'><p>{}</p></div></div>"
+    texts = [LONG, LONG * 3, "Between.", LONG + " End."]
+    page = f"<div class='top'><a href='/'>Home</a></div><div class='content'>{''.join(map(row.format, texts))}</div>"
+    assert pages.main_text(page) == "\n".join(texts)
+
+
 def test_main_text_is_the_article(spark):
     rows = [(1, PAGE), (2, None), (3, ""), (4, "<p>open <b>text"), (5, "<" * 2000), (6, "<div>" * 3000 + "deep" + "</div>" * 3000)]
     table = spark.createDataFrame([(*row, "old") for row in rows], "page_id bigint, html string, text string")
