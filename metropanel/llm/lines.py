@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A line goes if more than this share of the site's pages have it, and at least so many pages.
-MAX_SHARE, MIN_PAGES = 0.01, 3
+#: On a small site half of the pages are enough, but never fewer than LEAST_PAGES.
+MAX_SHARE, MIN_PAGES, LEAST_PAGES = 0.01, 10, 3
 
 
 def url_host(url: str | Column) -> Column:
@@ -23,12 +24,15 @@ def _hashes(text: str) -> Column:
 def boilerplate(docs: DataFrame, site: Column, text_column: str = "text", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Return (site, lines): for each site the hashes of the lines that too many of its pages have.
 
-    A line counts once a page. A site has at most (mean lines a page) / max_share of them.
+    Pages of a site with the same lines count as one, so copies of a text don't make its lines
+    common. A line counts once a page. A site has at most (mean lines a page) / max_share of them.
     """
-    pages = docs.select(F.coalesce(site, F.lit("")).alias("site"), F.array_distinct(_hashes(text_column)).alias("lines"))
+    pages = docs.select(F.coalesce(site, F.lit("")).alias("site"), F.array_distinct(_hashes(text_column)).alias("lines")).distinct()
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
     found = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("having"))
-    common = found.where(F.col("having") >= min_pages).join(totals, "site").where(F.col("having") > max_share * F.col("pages"))
+    enough = F.least(F.lit(min_pages), F.greatest(F.lit(LEAST_PAGES), F.col("pages") / 2))
+    common = found.where(F.col("having") >= min(min_pages, LEAST_PAGES)).join(totals, "site")
+    common = common.where((F.col("having") >= enough) & (F.col("having") > max_share * F.col("pages")))
     return common.groupBy("site").agg(F.collect_set("line").alias("common"))
 
 
@@ -39,7 +43,7 @@ def without_boilerplate(
 
     Lines are compared without the white space around them; empty ones always stay, and so do
     the order and spelling of all that stays. Rows without a site form one site. A null text
-    stays null and counts as a page without lines; repeated rows count as pages each.
+    stays null and counts as a page without lines.
     """
     common = boilerplate(docs, site, text_column, max_share, min_pages).select(F.col("site").alias("__site"), F.col("common").alias("__common"))
     joined = docs.join(common, F.coalesce(site, F.lit("")) == F.col("__site"), "left")

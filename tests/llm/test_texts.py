@@ -44,6 +44,14 @@ def test_lines_of_many_pages_of_a_site_go(spark):
     assert lines.without_boilerplate(documents(spark, []), F.col("source")).count() == 0
 
 
+def test_copies_and_chance_repeats_keep_their_lines(spark):
+    rows = [(3 * k + 1, f"story {k}\nmenu" + "\nIt rained." * (k < 4)) for k in range(40)]
+    rows += [(3 * k + 1, "copied\ntext") for k in range(100, 130)]
+    rows += [(3 * k + 2, f"menu\npage {k}") for k in range(4)]
+    found = {row.doc_id: row.text for row in lines.without_boilerplate(documents(spark, rows), F.col("source")).collect()}
+    assert found[1] == "story 0\nIt rained." and found[301] == "copied\ntext" and found[2] == "page 0"
+
+
 def aims(sizes: dict, weights: dict) -> dict:
     """Share out 1.5 times all words by weight; sources above twice their size stop there."""
     total, found = 1.5 * sum(sizes.values()), {}
