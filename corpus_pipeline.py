@@ -25,8 +25,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of similar texts."""
-    return near.without_near_copies(docs)
+    """Keep one document of each group of texts that share 80 % of their word shingles."""
+    return near.without_near_copies(docs, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

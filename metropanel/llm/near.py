@@ -14,10 +14,9 @@ from metropanel.llm.components import checkpoint, components, paired_blocks
 from metropanel.llm.workers import ship_library
 
 SHINGLE_WORDS = 5
-#: Registers of a sketch, and how many of them a band has. Sets with a similarity of 0.85 share
-#: no band in about 7 of a million pairs.
-REGISTERS, BAND = 64, 4
-BANDS = REGISTERS // BAND
+#: Registers of a sketch, how many of them a band has at most, and the share of pairs at the
+#: threshold that may have no band in common.
+REGISTERS, BAND, MISSED = 64, 4, 1e-5
 #: Bits of a register for the part after the leading zeros.
 MANTISSA = 10
 #: Standard deviations that an estimate may lie below the threshold before a pair is given up.
@@ -116,6 +115,11 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
+def band_size(threshold: float) -> int:
+    """Return how many registers a band has, so that nearly all pairs at the threshold share one."""
+    return next((size for size in range(BAND, 1, -1) if (1 - threshold**size) ** (REGISTERS // size) <= MISSED), 1)
+
+
 def estimate(same: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Return the Jaccard similarity of sets of n and m members that share ``same`` registers.
 
@@ -241,7 +245,8 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     filled = sketched.where("n_shingles > 0")
     sets = checkpoint(filled.where("id IS NOT NULL").groupBy("signature").agg(F.min("id").alias("first"), F.min_by(F.struct("n_shingles", "registers", "bytes"), "id").alias("of")))
 
-    band = F.posexplode(F.array([F.expr(f"substring(registers, {2 * BAND * k + 1}, {2 * BAND})") for k in range(BANDS)])).alias("band", "key")
+    width = band_size(threshold)
+    band = F.posexplode(F.array([F.expr(f"substring(registers, {2 * width * k + 1}, {2 * width})") for k in range(REGISTERS // width)])).alias("band", "key")
     buckets = sets.select(F.col("first").alias("id"), "of.*").select("id", "n_shingles", "registers", band)
     buckets = buckets.select("band", F.xxhash64("key").alias("key"), "id", "n_shingles", "registers")
     likely = buckets.repartition("band", "key").sortWithinPartitions("band", "key").mapInArrow(_candidates(threshold), "node bigint, near bigint")

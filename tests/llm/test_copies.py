@@ -1,6 +1,7 @@
 import hashlib
 from collections import defaultdict
 
+import corpus_pipeline
 from metropanel.llm import exact, near
 from tests.llm.rows import documents, edited, odd_rows, prose, smallest_reachable
 
@@ -44,6 +45,17 @@ def test_near_copies_equal_a_comparison_of_all_sets(spark):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_the_corpus_keeps_one_of_texts_with_four_fifths_in_common(spark):
+    rows = []
+    for k, text in enumerate(prose(30, 104)):
+        # The last 10 of 100 shingles differ: 90 of 110 are shared.
+        rows += [(2 * k, text), (2 * k + 1, " ".join([*text.split(" ")[:-10], *(f"end{n}" for n in range(10))]))]
+    a, b = (shingle_set(text) for _, text in rows[:2])
+    assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    assert {row.doc_id for row in corpus_pipeline.drop_near_copies(spark, documents(spark, rows), "").collect()} == set(range(0, 60, 2))
+    assert all((1 - share ** near.band_size(share)) ** (64 // near.band_size(share)) < 1e-5 for share in (0.7, 0.8, 0.85, 0.9))
+
+
 def test_near_copies_of_rows_without_ids_and_of_no_rows(spark):
     rows = [(None, "a b c d e f"), (None, "g h"), (4, "a b c d e f"), (5, None)]
     found = {(row.doc_id, row.n_shingles, row.component_id) for row in near.near_copies(documents(spark, rows)).collect()}
