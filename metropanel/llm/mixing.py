@@ -100,33 +100,25 @@ def shuffled(index: np.ndarray, size: np.ndarray, seed: np.ndarray) -> np.ndarra
 def draw(aims: DataFrame, seed: int = 0) -> DataFrame:
     """Return (shard, position, source, block): the blocks of which each output shard is made.
 
-    Each shard has a multinomial count of blocks from each source. The whole part of what is
-    expected is fixed and only the rest drawn, so small sources come near their targets too.
-    Slots of a source are numbered through all shards, and a permutation of its blocks turns
-    the numbers into blocks: none comes again before all have come.
+    Each source has as many slots as its target asks for, at least one, at equal distances over
+    all shards from a start that its name gives. So every source meets its target, whatever the
+    number of shards. A permutation of a source's blocks turns the numbers of its slots into
+    blocks: none comes again before all have come.
     """
     ship_library(aims.sparkSession)
-    listed = [
-        (row.source, -(-row.source_size // BLOCK_WORDS), row.target / row.source_size * -(-row.source_size // BLOCK_WORDS))
-        for row in aims.where("source_size > 0").orderBy(F.col("source").asc_nulls_last()).toLocalIterator()
-    ]
-    blocks = np.array([row[1] for row in listed], np.int64)
-    expected = np.array([row[2] for row in listed])
-    shards = max(1, int(np.ceil(expected.sum() / SHARD_BLOCKS)))
-    rest = expected / shards - np.floor(expected / shards)
-    random = np.random.default_rng(seed)
-    used = np.zeros(len(blocks), np.int64)
-    runs = []
-    for shard in range(shards):
-        counts = np.floor(expected / shards).astype(np.int64)
-        if rest.sum() > 0:
-            counts += random.multinomial(round(rest.sum()), rest / rest.sum())
-        counts = np.minimum(counts, MAX_REPEATS * blocks - used)
-        position = np.cumsum(counts) - counts
-        runs += [(shard, int(p), s[0], int(n), int(u), int(c)) for p, s, n, u, c in zip(position, listed, blocks, used, counts) if c]
-        used += counts
-    schema = "shard int, position bigint, source string, blocks bigint, used bigint, n bigint"
-    slots = aims.sparkSession.createDataFrame(runs, schema).repartition(max(1, min(len(runs), 2000)), "shard", "source")
+    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    total = F.greatest(F.lit(1), F.round(F.col("target") / F.col("source_size") * blocks)).cast("bigint")
+    planned = aims.where("source_size > 0").select("source", blocks.alias("blocks"), total.alias("total"))
+    shards = max(1, -(-(planned.agg(F.sum("total")).first()[0] or 0) // SHARD_BLOCKS))
+    runs = planned.agg(F.sum(F.least("total", F.lit(shards)))).first()[0] or 0
+    # Slot k of a source is in shard (k * shards + start) div total.
+    start = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(shards))
+    few = f"transform(sequence(0L, total - 1), k -> (k * {shards} + start) div total)"
+    placed = planned.withColumn("start", start).withColumn("shard", F.explode(F.expr(f"if(total < {shards}, {few}, sequence(0L, {shards - 1}L))")))
+    before = [F.expr(f"((shard + {k}) * total - start + {shards - 1}) div {shards}") for k in (0, 1)]
+    counted = placed.select(F.col("shard").cast("int").alias("shard"), "source", "blocks", before[0].alias("used"), (before[1] - before[0]).alias("n"))
+    position = F.sum("n").over(Window.partitionBy("shard").orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    slots = counted.withColumn("position", position).repartition(max(1, min(runs, 2000)), "shard", "source")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

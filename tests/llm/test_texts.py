@@ -89,6 +89,20 @@ def test_mix_meets_its_targets(spark):
     assert sum(len(row.text.split()) for row in written.where("doc_id >= 5000").collect()) == sum(row.taken for row in found if (row.doc_id or 0) >= 5000)
 
 
+def test_small_sources_meet_their_targets_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 100)
+    sizes = {"big": (64 * 9000, 64 * 10_000.0), "small": (64 * 10, 64 * 20.0), "less": (64 * 3, 64.0), None: (5, 10.0)} | {f"one{k}": (64, 64.0) for k in range(30)}
+    aims = spark.createDataFrame([(name, *size) for name, size in sizes.items()], "source string, source_size bigint, target double")
+    found = mixing.draw(aims).collect()
+    assert Counter(row.source for row in found) == {name: round(target / size * -(-size // 64)) for name, (size, target) in sizes.items()}
+    shards = defaultdict(list)
+    for row in found:
+        shards[row.shard].append(row.position)
+    assert len(shards) == 101 and all(sorted(p) == list(range(len(p))) for p in shards.values())
+    assert max(map(len, shards.values())) < 110
+    assert max(Counter((row.source, row.block) for row in found).values()) == 2
+
+
 def test_mix_of_no_rows(spark):
     assert mixing.mix_sources(documents(spark, []))[0].count() == 0
     assert mixing.mixed_documents(documents(spark, [(1, None), (2, " ")])).count() == 0
