@@ -16,31 +16,49 @@ from metropanel.llm.workers import ship_library
 
 #: Vectors on which the rotations are learnt at most.
 MAX_SAMPLE = 20_000
-#: Independent codes, tables for each, and the bits by which a table is keyed. Vectors with a
-#: cosine of 0.98 differ in one bit of 16; some table of the 16 then holds both in 99.9 % of cases.
-CODES, TABLES, BITS = 4, 4, 16
+#: Tables of a code, and the bits by which a table is keyed. Bits are balanced by centring, but
+#: that widens the angles between vectors with a strong mean, so more codes are added then.
+TABLES, BITS = 4, 16
+#: Share of pairs at the least cosine that must meet in some table, and the fewest and most codes.
+#: Those after the first CENTRED cut through the origin, which finds such pairs wherever they lie.
+RECALL, MIN_CODES, CENTRED, MAX_CODES = 0.998, 4, 32, 256
 #: Vectors that are compared at a time.
 BLOCK_ROWS = 1000
 
 
-def learn_rotations(sample: np.ndarray) -> np.ndarray:
-    """Return projections (CODES, dimensions, TABLES * BITS), by iterative quantisation.
+def learn_codes(units: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return projections (codes, dimensions, TABLES * BITS) and the values (codes, TABLES * BITS) at which their bits change.
 
-    Each starts at random and alternates between the nearest binary codes and the rotation
-    that fits them best, which keeps the bits balanced.
+    Each centred code starts at random and alternates between the nearest binary codes and the
+    rotation that fits them best, which keeps the bits balanced. Codes are added until RECALL
+    of the sample's vectors meet a neighbour that lies at the least cosine from them.
     """
     random = np.random.default_rng(0)
-    size, width = sample.shape[1], TABLES * BITS
-    found = []
-    for _ in range(CODES):
-        base = np.concatenate([np.linalg.qr(random.normal(size=(size, size)))[0] for _ in range(-(-width // size))], axis=1)[:, :width]
-        turn = np.eye(width)
-        projected = sample @ base
-        for _ in range(20 if len(sample) else 0):
-            left, _, right = np.linalg.svd(projected.T @ np.where(projected @ turn >= 0, 1.0, -1.0))
-            turn = left @ right
-        found.append(base @ turn)
-    return np.stack(found)
+    size, width = units.shape[1], TABLES * BITS
+    middle = units.mean(axis=0)
+    aside = random.normal(size=units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    neighbours = min_cosine * units + np.sqrt(max(0.0, 1 - min_cosine**2)) * aside
+    met = np.zeros(len(units), bool)
+    turns, cuts = [], []
+    while len(turns) < MIN_CODES or met.mean() < RECALL:
+        if len(turns) == MAX_CODES:
+            raise ValueError(f"{MAX_CODES} codes don't find pairs with a cosine of {min_cosine}")
+        turn = np.concatenate([np.linalg.qr(random.normal(size=(size, size)))[0] for _ in range(-(-width // size))], axis=1)[:, :width]
+        cut = np.zeros(width)
+        if len(turns) < CENTRED:
+            projected, fit = (units - middle) @ turn, np.eye(width)
+            for _ in range(20):
+                left, _, right = np.linalg.svd(projected.T @ np.where(projected @ fit >= 0, 1.0, -1.0))
+                fit = left @ right
+            turn = turn @ fit
+            cut = middle @ turn
+        same = (units @ turn >= cut) == (neighbours @ turn >= cut)
+        met |= same.reshape(-1, TABLES, BITS).all(axis=2).any(axis=1)
+        turns.append(turn)
+        cuts.append(cut)
+    return np.stack(turns), np.stack(cuts)
 
 
 def _units(column: pa.Array, size: int) -> np.ndarray:
@@ -48,14 +66,14 @@ def _units(column: pa.Array, size: int) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _keys(rotations: np.ndarray, middle: np.ndarray):
+def _keys(turns: np.ndarray, cuts: np.ndarray):
     powers = 1 << np.arange(BITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = _units(batch.column(1), len(middle)) - middle
-            bits = np.concatenate([units @ turn >= 0 for turn in rotations], axis=1).reshape(len(units), -1, BITS)
-            keys = pa.FixedSizeListArray.from_arrays(pa.array((bits @ powers).astype(np.int32).ravel()), CODES * TABLES)
+            units = _units(batch.column(1), turns.shape[1])
+            bits = np.concatenate([units @ turn >= cut for turn, cut in zip(turns, cuts)], axis=1).reshape(len(units), -1, BITS)
+            keys = pa.FixedSizeListArray.from_arrays(pa.array((bits @ powers).astype(np.int32).ravel()), len(turns) * TABLES)
             yield pa.RecordBatch.from_arrays([*batch.columns, keys.cast(pa.list_(pa.int32()))], ["id", "vector", "label", "copies", "keys"])
 
     return run
@@ -122,10 +140,8 @@ def near_vectors(
     merged = checkpoint(merged.select("id", "vector", "label", "copies"))
 
     sample = merged.orderBy(F.xxhash64("id")).limit(MAX_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-    units = _units(sample, size.n)
-    middle = units.mean(axis=0)
     schema = StructType([*merged.schema, StructField("keys", ArrayType(IntegerType()))])
-    coded = checkpoint(merged.mapInArrow(_keys(learn_rotations(units - middle), middle), schema))
+    coded = checkpoint(merged.mapInArrow(_keys(*learn_codes(_units(sample, size.n), min_cosine)), schema))
 
     keyed = coded.select("id", "label", F.posexplode("keys").alias("at", "key"))
     crowds = keyed.groupBy("label", "at", "key").count().where("count > 1")

@@ -35,6 +35,22 @@ def test_links_equal_a_comparison_of_all_vectors(spark):
     assert all(found[key].n_links == 0 and found[key].kept for key in range(2000, 2006))
 
 
+def test_links_are_found_among_vectors_with_a_strong_mean(spark):
+    random = np.random.default_rng(8)
+    noise = random.normal(size=(1500, 64)) / 8
+    units = noise * 0.48 + np.eye(64)[0]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    assert np.linalg.norm(units.mean(axis=0)) > 0.85
+    aside = random.normal(size=units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    near = 0.981 * units + np.sqrt(1 - 0.981**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    both = np.concatenate([units, near])
+    expected = (both @ both.T >= 0.98).sum() - len(both)
+    rows = [[k, vector.tolist(), 1] for k, vector in enumerate(both)]
+    told = sum(row.n_links for row in vectors.near_vectors(table(spark, rows)).collect())
+    assert 0.99 * expected <= told <= expected + 2
+
+
 def test_rows_without_ids_and_no_rows(spark):
     found = vectors.near_vectors(table(spark, [[None, [1.0, 2.0], 1], [None, [5.0, -2.0], 1], [3, [1.0, 2.0], 1]])).collect()
     assert len(found) == 3
