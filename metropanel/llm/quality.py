@@ -27,6 +27,9 @@ TEXT_VIEW = ["upper", "digit", "mark", "pipe", "other", "repeated", "distinct",
 LANGUAGES, SOURCES = 8, 16
 PAGE_VIEW = ["bytes", "words", "lines", "line_bytes", "word_bytes", "spaces", *(f"lang{k}" for k in range(LANGUAGES)), *(f"source{k}" for k in range(SOURCES))]
 
+#: What tells a document from others with its id.
+KNOWN = ["id", "lang", "source", "digest"]
+
 KINDS = np.zeros((256, 5), np.float32)
 KINDS[65:91, 0] = 1
 KINDS[48:58, 1] = 1
@@ -72,7 +75,8 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = np.concatenate([text, page, *origin], axis=1, dtype=np.float32)
             values = pa.FixedSizeListArray.from_arrays(pa.array(both.ravel()), both.shape[1]).cast(pa.list_(pa.float32()))
             filled = pa.array(page[:, 1] > 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), filled, values], ["id", "filled", "features"])
+            known = [batch.column(k).slice(first, last - first) for k in (0, 1, 2, 4)]
+            yield pa.RecordBatch.from_arrays([*known, filled, values], [*KNOWN, "filled", "features"])
 
 
 def _design(x: np.ndarray, scale: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -146,10 +150,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     One pass measures every whole text. The classifiers are fitted on MAX_LABELLED and
     MAX_UNLABELLED rows at most, chosen by a hash of the id, and then score all rows.
     """
+    return _scored(docs, labels, id_column, text_column).select(F.col("id").alias(id_column), "score", "kept")
+
+
+def _scored(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Return the columns KNOWN, score and kept for every row."""
     ship_library(docs.sparkSession)
     origin = [(F.col(c).cast("string") if c in docs.columns else F.lit(None).cast("string")).alias(c) for c in ("lang", "source")]
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), *origin, F.col(text_column).cast("string").alias("text"))
-    measured = checkpoint(rows.mapInArrow(_measure, "id bigint, filled boolean, features array<float>"))
+    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), *origin, F.col(text_column).cast("string").alias("text"), F.xxhash64(text_column).alias("digest"))
+    known = "id bigint, lang string, source string, digest bigint"
+    measured = checkpoint(rows.mapInArrow(_measure, f"{known}, filled boolean, features array<float>"))
     graded = labels.where("quality IN (0, 1)").groupBy(F.col(id_column).cast("bigint").alias("id")).agg(F.max("quality").alias("quality"))
     marked = measured.where("filled").join(graded, "id", "left").select("features", "quality", F.xxhash64("id").alias("order"))
 
@@ -164,18 +174,25 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            filled = batch.column(1).to_numpy(zero_copy_only=False)
-            x = batch.column(2).flatten().to_numpy().reshape(len(filled), -1)
+            filled = batch.column(4).to_numpy(zero_copy_only=False)
+            x = batch.column(5).flatten().to_numpy().reshape(len(filled), -1)
             score = np.where(filled, 1.0 if model is None else score_rows(x, model), 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), pa.array(score >= MIN_SCORE)], ["id", "score", "kept"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(score), pa.array(score >= MIN_SCORE)], [*KNOWN, "score", "kept"])
 
-    return measured.mapInArrow(run, "id bigint, score double, kept boolean").withColumnRenamed("id", id_column)
+    return measured.mapInArrow(run, f"{known}, score double, kept boolean")
 
 
 def without_rejected(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Return the rows of ``docs``, with all their columns, whose quality suffices."""
-    kept = score_quality(docs, labels, id_column, text_column).groupBy(F.col(id_column).alias("__id")).agg(F.min("kept").alias("__kept"))
-    return docs.join(kept.where("__kept"), docs[id_column].eqNullSafe(F.col("__id")), "left_semi")
+    """Return the rows of ``docs``, with all their columns, whose quality suffices.
+
+    Each row is decided by itself, also where ids are null or repeated.
+    """
+    kept = _scored(docs, labels, id_column, text_column).where("kept").select(*(F.col(c).alias(f"__{c}") for c in KNOWN)).distinct()
+    same = docs[id_column].cast("bigint").eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text_column]) == F.col("__digest"))
+    for column in ("lang", "source"):
+        if column in docs.columns:
+            same &= docs[column].cast("string").eqNullSafe(F.col(f"__{column}"))
+    return docs.join(kept, same, "left_semi")
 
 
 def score_quality_job(spark: SparkSession, folder: str) -> DataFrame:

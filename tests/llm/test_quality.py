@@ -23,6 +23,13 @@ def test_odd_rows_and_missing_labels(spark):
     assert quality.score_quality(documents(spark, []), none).count() == 0
 
 
+def test_rows_that_share_an_id_or_have_none_are_decided_apart(spark):
+    none = spark.createDataFrame([], "doc_id bigint, quality int")
+    rows = [(None, "a clean text"), (None, ""), (None, "another"), (4, "text"), (4, " "), (5, None)]
+    left = quality.without_rejected(documents(spark, rows), none)
+    assert sorted((row.doc_id or 0, row.text) for row in left.collect()) == [(0, "a clean text"), (0, "another"), (4, "text")]
+
+
 def test_every_stage_hands_on_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
