@@ -19,6 +19,10 @@ LOWER[65:91] += 32
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 
+#: Bytes of lower-case words: digits, letters and everything beyond ASCII.
+IN_WORD = np.zeros(256, bool)
+IN_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, row after the last, bytes, row offsets) of runs of whole texts.

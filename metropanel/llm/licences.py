@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metropanel.llm.arrays import LOWER, hash_spans, text_slices, words
+from metropanel.llm.arrays import IN_WORD, LOWER, hash_spans, text_slices, words
 from metropanel.llm.workers import ship_library
 
 #: Phrases that name a licence wherever their words stand consecutively.
@@ -32,10 +32,6 @@ NOTICES = [
 #: of the notice's words that must stand there.
 ANCHORS, AGREEING, MIN_SHARE = 4, 2, 0.8
 
-#: Bytes of words: digits, letters and everything beyond ASCII.
-IN_WORD = np.zeros(256, bool)
-IN_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-
 VOCABULARY = sorted({word for text in [*PHRASES, *(notice for _, notice, _ in NOTICES)] for word in text.split()})
 NUMBER = {word: k for k, word in enumerate(VOCABULARY)}
 COLUMNS = "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double"
