@@ -28,7 +28,7 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Windows whose alignment a worker remembers; beyond that it starts anew.
-REMEMBERED_WINDOWS = 300_000
+REMEMBERED_WINDOWS = 200_000
 #: Token pairs whose counts a task holds at a time.
 BLOCK_PAIRS = 4_000_000
 
@@ -73,33 +73,36 @@ class PieceTokenizer:
         return bytes([int(piece[3:5], 16)]) if self.own.is_byte(k) else piece.replace("▁", " ").encode()
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.own.encode(text), np.uint32)
+        return self.own.encode_as_numpy(text)
 
 
 def align(a: list[int], b: list[int], a_tokens: list[bytes], b_tokens: list[bytes]) -> tuple[list[str], list[tuple[int, int]]] | None:
     """Return the groups between common token ends, as text, and every pair of tokens that overlap.
 
-    None if the two token lists don't stand for the same bytes.
+    None if the two token lists don't stand for the same bytes. ``ahead`` is by how many bytes
+    the current token of ``a`` ends after that of ``b``.
     """
-    if b"".join(map(a_tokens.__getitem__, a)) != b"".join(map(b_tokens.__getitem__, b)):
+    a_parts, b_parts = [a_tokens[k] for k in a], [b_tokens[k] for k in b]
+    if b"".join(a_parts) != b"".join(b_parts):
         return None
     groups, links = [], []
     i = j = a_from = b_from = 0
-    a_end, b_end = len(a_tokens[a[0]]), len(b_tokens[b[0]])
+    ahead = len(a_parts[0]) - len(b_parts[0])
     while True:
         links.append((a[i], b[j]))
-        short = a_end - b_end
-        i += short <= 0
-        j += short >= 0
-        if short == 0:
+        if ahead < 0:
+            i += 1
+            ahead += len(a_parts[i])
+        elif ahead > 0:
+            j += 1
+            ahead -= len(b_parts[j])
+        else:
+            i, j = i + 1, j + 1
             groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-            a_from, b_from = i, j
             if i == len(a):
                 return groups, links
-        if short <= 0:
-            a_end += len(a_tokens[a[i]])
-        if short >= 0:
-            b_end += len(b_tokens[b[j]])
+            a_from, b_from = i, j
+            ahead = len(a_parts[i]) - len(b_parts[j])
 
 
 class Windows(dict):
