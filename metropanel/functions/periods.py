@@ -86,3 +86,8 @@ def month_calendar(spark, first: dt.date, last: dt.date):
             F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
         ).alias("month")
     )
+
+
+def month_part(col: Column | str = "month") -> Column:
+    """The part of a stored table that a month belongs to: '2020-01', or 'none' without a month."""
+    return F.coalesce(F.date_format(_c(col), "yyyy-MM"), F.lit("none"))

@@ -27,17 +27,26 @@ METRIC_FILE_RULES = {"zhvi": "home_values", "ZORI": "rent_index"}
 _HEADER_MONTH = re.compile(r"^(\d{4})-(\d{2})(?:-(\d{2}))?$")
 
 
+def _text_columns(spark: SparkSession, path: str, separator: str = ",", quote: str = '"') -> DataFrame:
+    """A headered file with all cells as text and the header's names without padding."""
+    raw = spark.read.csv(path, sep=separator, quote=quote, escape=quote, header=True, inferSchema=False)
+    return raw.toDF(*[name.strip() for name in raw.columns])
+
+
+def _pick_columns(raw: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A headered CSV with columns picked by name and cast to the declared types.
 
     Everything is read as text first, so a column order change in the file cannot shift
     values into the wrong column; unreadable cells become null. A missing column is an error.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return _pick_columns(_text_columns(spark, path), path, schema)
 
 
 def _month_name(header: str, with_day: bool) -> str | None:
@@ -55,7 +64,10 @@ def _month_name(header: str, with_day: bool) -> str | None:
 def read_metric_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A wide metric CSV as the wide feed table: ids typed, month columns renamed to
     mYYYY_MM_DD (home values) or mYYYY_MM (rents) and read as doubles."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = _text_columns(spark, path)
+    missing = [name for name in schemas.WIDE_ID_COLUMNS.fieldNames() if name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
     with_day = table == "home_values"
     cols = []
     for name in raw.columns:
@@ -72,8 +84,9 @@ def read_metric_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_metric_files(spark: SparkSession, paths: list[str], rules: dict[str, str] = METRIC_FILE_RULES) -> dict[str, DataFrame]:
     """Wide metric files by feed table, chosen by the markers in their names.
 
-    Only names containing 'Metro_' count. Each file is read by its own header, and a month that
-    a file lacks is null in its rows.
+    Only names containing 'Metro_' count. Each file is read by its own header. Several files of
+    one metric, such as one for each year, give one row per region with the months of all of
+    them; where two have the same cell, the larger value counts.
     """
     chosen: dict[str, list[str]] = {}
     for path in paths:
@@ -84,46 +97,48 @@ def read_metric_files(spark: SparkSession, paths: list[str], rules: dict[str, st
             if marker in name:
                 chosen.setdefault(table, []).append(path)
                 break
-    return {
-        table: reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [read_metric_csv(spark, file, table) for file in files])
-        for table, files in chosen.items()
-    }
+    return {table: _one_row_per_region([read_metric_csv(spark, file, table) for file in files]) for table, files in chosen.items()}
+
 
+def _one_row_per_region(frames: list[DataFrame]) -> DataFrame:
+    if len(frames) == 1:
+        return frames[0]
+    ids = schemas.WIDE_ID_COLUMNS.fieldNames()
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    months = sorted(c for c in stacked.columns if c not in ids)
+    return stacked.groupBy("RegionID").agg(*[F.max(c).alias(c) for c in [*ids[1:], *months]])
 
-def read_labor_series(spark: SparkSession, path: str, header: str = "series_id") -> DataFrame:
-    """Tab-separated labor series as the labor_metro table (all text).
 
-    Fields beyond the fifth stay in the last one, a short line gets nulls for the
-    fields it lacks, and the header line is dropped.
+def read_labor_series(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated labor series as the labor_metro table: all text, with its padding.
+
+    Columns are picked by the header's names. A short line gets nulls for the fields it lacks.
     """
-    lines = spark.read.text(path)
-    fields = F.split(F.col("value"), "\t", 5)
-    names = schemas.LABOR_METRO.fieldNames()
-    rows = lines.where(~strip("value").startswith(header) & (strip("value") != "")).select(
-        *[F.get(fields, i).alias(name) for i, name in enumerate(names)]
-    )
-    return rows
+    return _pick_columns(_text_columns(spark, path, "\t", quote=""), path, schemas.LABOR_METRO)
 
 
 def read_national_series(spark: SparkSession, path: str) -> DataFrame:
     """The national rate export as (observation_date, UNRATE).
 
-    Data lines are those whose first field is an ISO date, whatever stands before them.
+    A preamble of any length may stand above the header, which is the line that names both
+    columns; data lines have an ISO date in theirs. Without such a header it is an error.
     """
-    lines = spark.read.text(path)
-    parts = F.split(F.col("value"), ",", 2)
-    return lines.where(F.col("value").rlike(r"^\d{4}-\d{2}-\d{2},")).select(
-        F.get(parts, 0).alias("observation_date"),
-        strip(F.get(parts, 1)).try_cast("double").alias("UNRATE"),
-    )
+    lines, parts = spark.read.text(path), F.transform(F.split("value", ","), strip)
+    names = schemas.LABOR_NATIONAL.fieldNames()
+    header = lines.select(parts.alias("names")).where(" AND ".join(f"array_contains(names, '{name}')" for name in names)).first()
+    if header is None:
+        raise ValueError(f"{path} has no header with the columns {names}")
+    date, rate = (F.get(parts, header.names.index(name)) for name in names)
+    return lines.where(date.rlike(r"^\d{4}-\d{2}-\d{2}$")).select(date.alias(names[0]), rate.try_cast("double").alias(names[1]))
 
 
 def read_permit_files(spark: SparkSession, path: str) -> DataFrame:
     """Permit survey text files as the permit_lines table: one row per line, numbered
-    in file order. A survey file covers one period, so each is read as one value."""
-    text = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), "value"
-    )
+    in file order. A survey file covers one period, so each is read as one value.
+
+    Files may also lie in folders named file_name=<name>, as Spark writes them."""
+    text = spark.read.text(path, wholetext=True)
+    text = text.select((F.col("file_name") if "file_name" in text.columns else F.col("_metadata.file_name")).alias("file_name"), "value")
     parts = F.split(F.col("value"), "\n")
     # A file ending in a newline has no line after it.
     lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)

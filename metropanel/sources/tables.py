@@ -1,212 +1,114 @@
-"""Published tables: whole-table replacement that readers see atomically.
+"""Published tables: Spark writes each version to a new folder, and a small log names the newest.
 
-A table lives under ``<root>/<name>/``. Each publish writes a complete new data
-folder and only then adds a commit file ``_commits/<version>.json`` naming it; the
-commit is created under a temporary name and renamed into place, and the rename
-fails when another writer took the version first. Readers take the highest commit,
-so a publish that stops half-way leaves the previous table in place, and a table
-can be rebuilt from itself because the data being read is never overwritten.
-
-Paths go through the Hadoop FileSystem of the session, so the same code works on a
-local folder, HDFS or an object store that the cluster is configured for.
+A table lives under ``<root>/<name>/``. Its log is a Parquet table with one row for each
+folder written. A row is added only after its folder is complete, so a publish that stops
+half-way leaves the previous table in place, and a table can be rebuilt from itself. One
+writer at a time is expected for each table.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import time
-import uuid
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metropanel.session import work_dir
 
-COMMITS = "_commits"
+LOG = "version bigint, part string, folder string, columns string, batch string"
 
+#: Folders of a split table are named by this column, a copy of the one that splits it. The
+#: copy keeps values that a folder's name can't tell apart, such as null and an empty text.
+PART = "part"
 
-class CommitConflict(RuntimeError):
-    """Another writer committed the same table version first."""
 
+class Tables:
+    """The published tables below one folder."""
 
-class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._IOUtils = jvm.org.apache.commons.io.IOUtils
-
-    # Hadoop helpers.
-
-    def _fs(self, path: str):
-        return self._Path(path).getFileSystem(self._conf)
-
-    def _exists(self, path: str) -> bool:
-        return self._fs(path).exists(self._Path(path))
-
-    def _write_text(self, path: str, text: str) -> None:
-        fs = self._fs(path)
-        out = fs.create(self._Path(path), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
 
-    def _read_text(self, path: str) -> str:
-        stream = self._fs(path).open(self._Path(path))
+    def _log(self, name: str) -> DataFrame:
         try:
-            return self._IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    # Commits.
-
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def latest(self, name: str) -> dict | None:
-        """The newest commit of a table, or None when it was never published."""
-        commits = f"{self.table_path(name)}/{COMMITS}"
-        if not self._exists(commits):
-            return None
-        statuses = self._fs(commits).listStatus(self._Path(commits))
-        versions = [
-            s.getPath().getName() for s in statuses if s.getPath().getName().endswith(".json")
-            and not s.getPath().getName().startswith(".")
-        ]
-        if not versions:
-            return None
-        return json.loads(self._read_text(f"{commits}/{max(versions)}"))
-
-    def exists(self, name: str) -> bool:
-        return self.latest(name) is not None
-
-    def publish(
-        self,
-        df: DataFrame,
-        name: str,
-        partition_by: list[str] | None = None,
-        info: dict | None = None,
-    ) -> dict:
-        """Write ``df`` as the table's next version and commit it."""
-        previous = self.latest(name)
-        version = (previous["version"] + 1) if previous else 1
-        data = f"{self.table_path(name)}/data-{version:08d}-{uuid.uuid4().hex[:12]}"
-        if partition_by:
-            # Cluster rows by partition so each part gets few files; adaptive execution
-            # splits a large part over several tasks and merges small ones.
-            df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", 5_000_000)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(data)
-        commit = {
-            "version": version,
-            "path": data,
-            "schema": df.schema.json(),
-            "partition_by": partition_by or [],
-            "committed_at": time.time(),
-            "info": info or {},
-        }
-        self._commit(name, commit)
-        return commit
-
-    def _commit(self, name: str, commit: dict) -> None:
-        commits = f"{self.table_path(name)}/{COMMITS}"
-        final = f"{commits}/{commit['version']:020d}.json"
-        temp = f"{commits}/.{commit['version']:020d}.{uuid.uuid4().hex}.tmp"
-        self._fs(commits).mkdirs(self._Path(commits))
-        self._write_text(temp, json.dumps(commit))
-        fs = self._fs(commits)
-        if not fs.rename(self._Path(temp), self._Path(final)) or not self._exists(final):
-            fs.delete(self._Path(temp), False)
-            raise CommitConflict(f"version {commit['version']} of {name} was committed by another writer")
-        if json.loads(self._read_text(final)).get("path") != commit["path"]:
-            raise CommitConflict(f"version {commit['version']} of {name} was committed by another writer")
-
-    def publish_parts(self, df: DataFrame, name: str, part_col: str, info: dict | None = None) -> dict:
-        """Replace only the parts (values of ``part_col``) that ``df`` holds.
-
-        The new rows are written to a fresh folder, one sub-folder per part; the commit's
-        manifest maps every part to its folder, taking untouched parts from the previous
-        commit, so a batch rewrites only what it changes and readers still switch
-        versions atomically.
+            return self.spark.read.schema(LOG).parquet(f"{self.root}/{name}/log")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LOG)
+
+    def _newest(self, name: str) -> list[Row]:
+        """The newest whole version, then the parts that were replaced after it."""
+        rows = self._log(name).groupBy("part").agg(F.max(F.struct("version", "folder", "columns")).alias("of")).select("part", "of.*").collect()
+        whole = [row for row in rows if row.part is None]
+        return whole + [row for row in rows if row.part is not None and row.version > whole[0].version] if whole else []
+
+    def version(self, name: str) -> int:
+        """How often the table was published; 0 if never."""
+        return max((row.version for row in self._newest(name)), default=0)
+
+    def has_batch(self, name: str, batch: str) -> bool:
+        return not self._log(name).where(F.col("batch") == batch).isEmpty()
+
+    def _write(self, df: DataFrame, name: str, part: Column | None, parts: bool, batch: str | None) -> None:
+        version = self.version(name) + 1
+        folder = f"{self.root}/{name}/{version:08d}-{uuid4().hex}"
+        writer = df.write
+        if part is not None:
+            writer = df.withColumn(PART, part.cast("string")).hint("rebalance", PART).write.partitionBy(PART)
+        writer.option("maxRecordsPerFile", 5_000_000).parquet(folder)
+        written: list[str | None] = [None]
+        if parts:
+            written = [row[PART] for row in self._load(folder, df.schema).select(PART).distinct().collect()]
+        rows = [(version, value, folder, df.schema.json(), batch) for value in written]
+        self.spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/{name}/log")
+
+    def _load(self, folder: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(T.StructType([*schema.fields, T.StructField(PART, T.StringType())])).parquet(folder)
+
+    def publish(self, df: DataFrame, name: str, part: Column | None = None, batch: str | None = None) -> None:
+        """Replace the whole table by ``df``, split into a folder for each value of ``part`` if there is one."""
+        self._write(df, name, part, False, batch)
+
+    def replace_parts(self, df: DataFrame, name: str, part: Column, batch: str | None = None) -> None:
+        """Replace only the parts that ``df`` has rows of; ``part`` is never null.
+
+        The table must have been published whole with the same ``part``.
         """
-        previous = self.latest(name)
-        version = (previous["version"] + 1) if previous else 1
-        data = f"{self.table_path(name)}/data-{version:08d}-{uuid.uuid4().hex[:12]}"
-        df.hint("rebalance", part_col).write.mode("errorifexists").option(
-            "maxRecordsPerFile", 5_000_000
-        ).partitionBy(part_col).parquet(data)
-        parts = dict(previous.get("parts", {})) if previous else {}
-        if self._exists(data):
-            for status in self._fs(data).listStatus(self._Path(data)):
-                leaf = status.getPath().getName()
-                if status.isDirectory() and leaf.startswith(f"{part_col}="):
-                    parts[leaf.split("=", 1)[1]] = f"{data}/{leaf}"
-        schema = T.StructType([f for f in df.schema.fields if f.name != part_col])
-        commit = {
-            "version": version,
-            "path": data,
-            "schema": schema.json(),
-            "partition_by": [],
-            "part_col": part_col,
-            "parts": parts,
-            "committed_at": time.time(),
-            "info": info or {},
-        }
-        self._commit(name, commit)
-        return commit
-
-    def read_parts(self, name: str, values: list[str] | None = None) -> DataFrame:
-        """The current rows of the given parts (all parts when ``values`` is None)."""
-        commit = self.latest(name)
-        if commit is None:
-            raise FileNotFoundError(f"table {name} has not been published under {self.root}")
-        schema = T.StructType.fromJson(json.loads(commit["schema"]))
-        parts = commit.get("parts", {})
-        paths = [path for value, path in sorted(parts.items()) if values is None or value in values]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
-
-    def read(self, name: str) -> DataFrame:
-        """The current version of a table, with the schema it was published with."""
-        commit = self.latest(name)
-        if commit is None:
+        self._write(df, name, part, True, batch)
+
+    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """The current table, or only some parts of it, with the columns it was published with."""
+        newest = self._newest(name)
+        if not newest:
             raise FileNotFoundError(f"table {name} has not been published under {self.root}")
-        if "parts" in commit:
-            return self.read_parts(name)
-        schema = T.StructType.fromJson(json.loads(commit["schema"]))
-        reader = self.spark.read.schema(schema)
-        if commit["partition_by"]:
-            reader = reader.option("basePath", commit["path"])
-        return reader.parquet(commit["path"]).select(*schema.fieldNames())
-
-    def ensure(self, name: str, schema: T.StructType) -> None:
-        """Create an empty table with ``schema`` if it was never published."""
-        if not self.exists(name):
-            try:
+        schema = T.StructType.fromJson(json.loads(newest[0].columns))
+        whole, later = self._load(newest[0].folder, schema), newest[1:]
+        if later:
+            whole = whole.where(~F.col(PART).isin([row.part for row in later]))
+        for folder in sorted({row.folder for row in later}):
+            whole = whole.unionByName(self._load(folder, schema).where(F.col(PART).isin([row.part for row in later if row.folder == folder])))
+        if parts is not None:
+            whole = whole.where(F.col(PART).isin(parts))
+        return whole.select(*schema.fieldNames())
+
+    def ensure(self, tables: dict[str, T.StructType]) -> None:
+        """Create every declared table that was never published, without rows; others stay."""
+        for name, schema in tables.items():
+            if not self.version(name):
                 self.publish(self.spark.createDataFrame([], schema), name)
-            except CommitConflict:
-                pass
-
-
-def ensure_tables(store: TableStore, tables: dict[str, T.StructType]) -> None:
-    """Create every declared table that does not exist yet; existing ones stay."""
-    for name, schema in tables.items():
-        store.ensure(name, schema)
 
 
-def work_store(spark: SparkSession, source: str) -> TableStore:
-    """The table store for jobs over one feed folder, inside the session's work folder."""
+def work_store(spark: SparkSession, source: str) -> Tables:
+    """The tables of the jobs over one feed folder, inside the session's work folder."""
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return TableStore(spark, f"{work_dir(spark)}/tables-{digest}")
+    return Tables(spark, f"{work_dir(spark)}/tables-{digest}")
 
 
-def publish_section(store: TableStore, name: str, df: DataFrame) -> dict:
-    """Write a report section as a table partitioned by market."""
-    return store.publish(df, name, partition_by=["geo_id"])
+def publish_section(store: Tables, name: str, df: DataFrame) -> None:
+    """Write a report section as a table split by market."""
+    store.publish(df, name, F.col("geo_id"))

@@ -1,12 +1,15 @@
-"""Shared pieces of the incremental loaders: file-stream sources and their homes."""
+"""Shared pieces of the incremental loaders: file-stream sources, their homes and batch names."""
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from metropanel.functions.periods import month_part
 from metropanel.session import work_dir
 
 
@@ -35,30 +38,27 @@ def stream_home(spark: SparkSession, job: str, source: str, home: str | None = N
     return f"{base.rstrip('/')}/{job}-{digest}"
 
 
-class HadoopPaths:
-    """Small file-system operations on the session's Hadoop file systems."""
+def start_batches(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str, bool], None], trigger: dict | None = None) -> StreamingQuery:
+    """Call ``apply`` with each micro-batch, its name, and whether it is the stream's first.
 
-    def __init__(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+    The name holds the id of the checkpoint, as numbers start again with a new one. A batch
+    that is replayed after a stop has the same name again.
+    """
 
-    def _fs(self, path: str):
-        return self._Path(path).getFileSystem(self._conf)
+    def run(batch: DataFrame, number: int) -> None:
+        query = batch.sparkSession.read.json(f"{checkpoint}/metadata").first().id
+        apply(batch, f"{query}/{number}", number == 0)
 
-    def exists(self, path: str) -> bool:
-        return self._fs(path).exists(self._Path(path))
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
-    def mkdirs(self, path: str) -> None:
-        self._fs(path).mkdirs(self._Path(path))
 
-    def rename(self, src: str, dst: str) -> bool:
-        return self._fs(src).rename(self._Path(src), self._Path(dst))
+def wait(query: StreamingQuery) -> None:
+    """Wait until all that has landed is applied; raise what stopped the query."""
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
 
-    def delete(self, path: str) -> None:
-        self._fs(path).delete(self._Path(path), True)
 
-    def children(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return [s.getPath().getName() for s in self._fs(path).listStatus(self._Path(path))]
+def parts_of(df: DataFrame) -> list[str]:
+    """The months that ``df`` has rows of; the calendar bounds their number."""
+    return [row.part for row in df.select(month_part().alias("part")).distinct().collect()]

@@ -15,8 +15,8 @@ from metropanel import schemas
 from metropanel.plans.labor import labor_series_parse, metro_rates, national_rate_series
 from metropanel.plans.markets import market_list
 from metropanel.sources.feeds import Feeds
-from metropanel.sources.tables import TableStore
-from metropanel.streaming.common import stream_home, table_stream
+from metropanel.sources.tables import Tables
+from metropanel.streaming.common import stream_home, table_stream, wait
 
 COLUMNS = ["geo_id", "geo_name", "month", "unemployment_rate"]
 
@@ -40,7 +40,7 @@ def start_labor_rates(
 def read_labor_rates(spark: SparkSession, home: str) -> DataFrame:
     """The maintained panel: committed metro rows plus the national series."""
     metro = spark.read.schema(schemas.UNEMPLOYMENT_PANEL).parquet(f"{home}/metro").select(*COLUMNS)
-    national = TableStore(spark, home).read("national").select(*COLUMNS)
+    national = Tables(spark, home).read("national").select(*COLUMNS)
     return metro.unionByName(national)
 
 
@@ -50,9 +50,6 @@ def labor_rates_stream_job(spark: SparkSession, folder: str, home: str | None =
     feeds = Feeds(spark, folder)
     markets = market_list(feeds.table("market_list"))
     national = national_rate_series(feeds.table("labor_national")).join(markets, "geo_id", "inner")
-    TableStore(spark, home).publish(national.select(*COLUMNS), "national")
-    query = start_labor_rates(spark, folder, home, markets)
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    Tables(spark, home).publish(national.select(*COLUMNS), "national")
+    wait(start_labor_rates(spark, folder, home, markets))
     return read_labor_rates(spark, home)

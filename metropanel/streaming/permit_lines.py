@@ -1,33 +1,27 @@
 """Incremental permit loader: survey lines are loaded as they land, file by file.
 
-A file's lines may be split over several micro-batches; its two header lines arrive
-no later than its data lines. The loader keeps, as small per-batch snapshots, the
-first two non-blank lines seen for every file (two rows per file), so a data line
-is parsed with its file's header even when the header came in an earlier batch.
-Each batch's permit rows are appended to the building_permits folder as one
-atomically renamed part; a replayed batch finds its part in place.
+A file's lines may be split over several micro-batches; its two header lines arrive no later
+than its data lines. The loader keeps the first two non-blank lines seen of every file as a
+table (two rows a file), so a data line is parsed with its file's header even when that came
+in an earlier batch. Permit rows are added to the building_permits table that the monthly
+panel reads, month by month.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from metropanel import schemas
+from metropanel.operators.survey import clean_lines, first_two_lines, headers_from, split_data_lines
+from metropanel.functions.periods import month_part
 from metropanel.plans.permits import MONTHLY_YEARS, monthly_files, permit_rows_from
 from metropanel.schemas import PERMIT_COUNTS
-from metropanel.operators.survey import clean_lines, first_two_lines, headers_from, split_data_lines
-from metropanel.streaming.batches import BatchParts
-from metropanel.streaming.common import stream_home, table_stream
+from metropanel.sources.tables import Tables, work_store
+from metropanel.streaming.common import parts_of, start_batches, stream_home, table_stream, wait
 
-HEADER_LINES = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
+TABLE, HEADERS = "building_permits", "permit_headers"
+HEADER_LINES = "file_name string, line_no bigint, text string"
 
 
 def header_state(known: DataFrame, batch_text: DataFrame) -> DataFrame:
@@ -38,41 +32,38 @@ def header_state(known: DataFrame, batch_text: DataFrame) -> DataFrame:
     return top.unionByName(bottom)
 
 
-def apply_permit_batch(spark: SparkSession, home: str, batch: DataFrame, batch_id: int, years=MONTHLY_YEARS) -> None:
-    headers_parts = BatchParts(spark, f"{home}/headers", HEADER_LINES)
-    permit_parts = BatchParts(spark, f"{home}/building_permits", schemas.BUILDING_PERMITS)
-    if permit_parts.has(batch_id):
+def apply_permit_batch(store: Tables, batch: DataFrame, name: str, first: bool, years=MONTHLY_YEARS) -> None:
+    """Add the permit rows of one micro-batch to the table; a stream's first batch starts it anew.
+
+    A replayed batch finds its name in the table's log and changes nothing.
+    """
+    if store.has_batch(TABLE, name):
         return
-    lines = batch.where(F.col("file_name").isin(monthly_files(*years)))
-    cleaned = clean_lines(lines).where(~F.col("blank")).persist()
+    spark = batch.sparkSession
+    cleaned = clean_lines(batch.where(F.col("file_name").isin(monthly_files(*years)))).where(~F.col("blank")).persist()
     try:
-        state = header_state(headers_parts.read_last(batch_id), cleaned).persist()
-        headers_parts.write(state, batch_id)
-        headers = headers_from(first_two_lines(state))
-        rows = permit_rows_from(split_data_lines(cleaned, headers))
-        permit_parts.write(rows.select("geo_id", "geo_name", "month", *PERMIT_COUNTS), batch_id)
-        state.unpersist()
+        if not store.has_batch(HEADERS, name):
+            known = spark.createDataFrame([], HEADER_LINES) if first else store.read(HEADERS)
+            store.publish(header_state(known, cleaned), HEADERS, batch=name)
+        headers = headers_from(first_two_lines(store.read(HEADERS)))
+        rows = permit_rows_from(split_data_lines(cleaned, headers)).select("geo_id", "geo_name", "month", *PERMIT_COUNTS)
+        if first:
+            store.publish(rows, TABLE, month_part(), batch=name)
+        elif months := parts_of(rows):
+            store.replace_parts(store.read(TABLE, months).unionByName(rows), TABLE, month_part(), batch=name)
     finally:
         cleaned.unpersist()
 
 
-def read_permits(spark: SparkSession, home: str) -> DataFrame:
-    return BatchParts(spark, f"{home}/building_permits", schemas.BUILDING_PERMITS).read()
-
-
-def start_permit_lines(spark: SparkSession, folder: str, home: str, trigger: dict | None = None, max_files_per_trigger: int | None = None):
+def start_permit_lines(
+    spark: SparkSession, folder: str, home: str, store: Tables, trigger: dict | None = None, max_files_per_trigger: int | None = None
+):
     stream = table_stream(spark, folder, "permit_lines", schemas.PERMIT_LINES, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: apply_permit_batch(spark, home, df, batch_id)
-    ).option("checkpointLocation", f"{home}/checkpoint")
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return start_batches(stream, f"{home}/checkpoint", lambda *batch: apply_permit_batch(store, *batch), trigger)
 
 
 def permit_lines_stream_job(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
-    """Bring the incrementally loaded building_permits table up to date and return it."""
-    home = home or stream_home(spark, "permit_lines", folder)
-    query = start_permit_lines(spark, folder, home)
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-    return read_permits(spark, home)
+    """Bring the building_permits table of the work store up to date with ``folder`` and return it."""
+    store = work_store(spark, folder)
+    wait(start_permit_lines(spark, folder, home or stream_home(spark, "permit_lines", folder), store))
+    return store.read(TABLE)

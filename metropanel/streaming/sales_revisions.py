@@ -1,89 +1,70 @@
 """Incremental sales table: the newest revision of every (region, month).
 
-Each micro-batch is typed (untypable rows go to a quarantine part with their
-reason), reduced to its newest revision per key, and merged into the stored table
-with the same newest-wins rule. That rule is idempotent and ignores arrival order,
-so any split of the feed into batches, late revisions and exact repeats all end in
-the same table. The stored table is kept per month: a batch reads back and rewrites
-only the months it carries, and the new version's commit records the batch id, so a
-replayed batch sees its id committed and is skipped.
+Each micro-batch is typed, reduced to its newest revision per key, and merged into the
+stored table with the same newest-wins rule. That rule is idempotent and ignores arrival
+order, so any split of the feed into batches, late revisions and exact repeats all end in the
+same table. A batch reads back and rewrites only the months it carries. Untypable rows are
+kept beside the table with their reason.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from metropanel import schemas
+from metropanel.functions.periods import month_part
 from metropanel.plans.sales import newest_revisions, sales_quarantine, typed_rows
-from metropanel.sources.tables import TableStore
-from metropanel.streaming.batches import BatchParts
-from metropanel.streaming.common import stream_home, table_stream
+from metropanel.sources.tables import Tables
+from metropanel.streaming.common import parts_of, start_batches, stream_home, table_stream, wait
 
 OUTPUT_COLUMNS = [
     "geo_id", "region_type", "geo_name", "month", "median_sale_price",
     "median_dom", "new_listings", "price_drops", "months_of_supply",
 ]
 
-QUARANTINE = T.StructType(
-    [
-        T.StructField("table_id", T.LongType()),
-        T.StructField("period_begin", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
+TABLE, QUARANTINE = "sales_current", "sales_quarantine"
 
-TABLE = "sales_current"
-PART = "month_part"
 
-
-def apply_sales_batch(spark: SparkSession, home: str, batch: DataFrame, batch_id: int) -> None:
+def apply_sales_batch(store: Tables, batch: DataFrame, name: str, first: bool) -> None:
     """Merge one micro-batch into the stored table, month by month.
 
-    Only the months the batch carries are read back and rewritten; the list of those
-    months is bounded by the calendar, so it is the one thing taken to the driver.
+    The quarantine has a part for each batch, so a replayed one replaces its own rows.
     """
-    store = TableStore(spark, home)
-    committed = store.latest(TABLE)
-    if committed and committed["info"].get("batch_id", -1) >= batch_id:
+    if store.has_batch(TABLE, name):
         return
-    BatchParts(spark, f"{home}/quarantine", QUARANTINE).write(sales_quarantine(batch), batch_id)
+    bad, own = sales_quarantine(batch), F.lit(name.replace("/", "-"))
+    if first:
+        store.publish(bad, QUARANTINE, own)
+    else:
+        store.replace_parts(bad, QUARANTINE, own)
     incoming = newest_revisions(typed_rows(batch)).persist()
     try:
-        months = [r.part for r in incoming.select(F.date_format("month", "yyyy-MM").alias("part")).distinct().collect()]
-        if committed:
-            stored = store.read_parts(TABLE, months)
-            merged = newest_revisions(stored.unionByName(incoming))
-        else:
-            merged = incoming
-        keyed = merged.withColumn(PART, F.date_format("month", "yyyy-MM"))
-        store.publish_parts(keyed, TABLE, PART, info={"batch_id": batch_id})
+        if not store.version(TABLE):
+            store.publish(incoming, TABLE, month_part(), batch=name)
+        elif months := parts_of(incoming):
+            merged = newest_revisions(store.read(TABLE, months).unionByName(incoming))
+            store.replace_parts(merged, TABLE, month_part(), batch=name)
     finally:
         incoming.unpersist()
 
 
 def read_sales_current(spark: SparkSession, home: str) -> DataFrame:
-    return TableStore(spark, home).read(TABLE).select(*OUTPUT_COLUMNS)
+    return Tables(spark, home).read(TABLE).select(*OUTPUT_COLUMNS)
 
 
 def read_sales_quarantine(spark: SparkSession, home: str) -> DataFrame:
-    return BatchParts(spark, f"{home}/quarantine", QUARANTINE).read()
+    return Tables(spark, home).read(QUARANTINE)
 
 
 def start_sales_revisions(spark: SparkSession, folder: str, home: str, trigger: dict | None = None, max_files_per_trigger: int | None = None):
     stream = table_stream(spark, folder, "sales_tracker", schemas.SALES_TRACKER, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: apply_sales_batch(spark, home, df, batch_id)
-    ).option("checkpointLocation", f"{home}/checkpoint")
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    store = Tables(spark, home)
+    return start_batches(stream, f"{home}/checkpoint", lambda *batch: apply_sales_batch(store, *batch), trigger)
 
 
 def sales_revisions_stream_job(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Bring the maintained newest-revision table up to date and return it."""
     home = home or stream_home(spark, "sales_revisions", folder)
-    query = start_sales_revisions(spark, folder, home)
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    wait(start_sales_revisions(spark, folder, home))
     return read_sales_current(spark, home)

@@ -1,6 +1,11 @@
 """Key-based replacement of stored rows by a batch."""
 
+import datetime as dt
+
+from metropanel.functions.periods import month_part
 from metropanel.operators.merge import replace_keys
+from metropanel.plans.trends import upsert_table
+from metropanel.sources.tables import Tables
 
 
 def test_replace_keys(spark):
@@ -17,23 +22,15 @@ def test_replace_keys(spark):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in merged.collect())
 
 
-def test_upsert_table_rewrites_only_batch_months(spark, tmp_path):
-    import datetime as dt
-
-    from metropanel.plans.trends import upsert_table
-    from metropanel.sources.tables import TableStore
-
-    store = TableStore(spark, str(tmp_path))
+def test_upsert_replaces_keys_once_for_each_batch(spark, tmp_path):
+    store = Tables(spark, str(tmp_path))
     schema = "geo_id string, month date, v int"
     jan, feb, mar = dt.date(2020, 1, 1), dt.date(2020, 2, 1), dt.date(2020, 3, 1)
-    store.publish(spark.createDataFrame([("a", jan, 1), ("a", feb, 2), ("b", feb, 3)], schema), "t")
-    upsert_table(store, "t", spark.createDataFrame([("a", feb, 20)], schema), ["geo_id", "month"], "b1")
-    first = store.latest("t")
-    upsert_table(store, "t", spark.createDataFrame([("c", mar, 30)], schema), ["geo_id", "month"], "b2")
-    second = store.latest("t")
-    assert second["parts"]["2020-01"] == first["parts"]["2020-01"]
-    assert second["parts"]["2020-02"] == first["parts"]["2020-02"]
-    rows = sorted(tuple(r) for r in store.read("t").collect())
-    assert rows == [("a", jan, 1), ("a", feb, 20), ("b", feb, 3), ("c", mar, 30)]
-    upsert_table(store, "t", spark.createDataFrame([("c", mar, 99)], schema), ["geo_id", "month"], "b2")
-    assert store.latest("t")["version"] == second["version"]
+    store.publish(spark.createDataFrame([("a", jan, 1), ("a", feb, 2), ("b", feb, 3)], schema), "t", month_part())
+    batch = lambda *rows: spark.createDataFrame(rows, schema)
+    upsert_table(store, "t", batch(("a", feb, 20)), ["geo_id", "month"], "b1")
+    upsert_table(store, "t", batch(("c", mar, 30)), ["geo_id", "month"], "b2")
+    rows = [("a", jan, 1), ("a", feb, 20), ("b", feb, 3), ("c", mar, 30)]
+    assert sorted(map(tuple, store.read("t").collect())) == rows
+    upsert_table(store, "t", batch(("c", mar, 99)), ["geo_id", "month"], "b2")
+    assert sorted(map(tuple, store.read("t").collect())) == rows

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from metropanel.plans.trends import publish_monthly_panel
-from metropanel.sources.tables import TableStore
+from metropanel.sources.tables import Tables
 from tests.feeds import empty_feeds, write_table, write_wide
 
 HEADER_TOP = ("Survey,CSA,CBSA,MONCOV,CBSA,,1-unit,,,2-units,,,3-4 units,,,5+ units,,,"
@@ -80,7 +80,7 @@ BIRCH_JAN = ("14460", "Birch, MA", dt.date(2014, 1, 1), 400000.0, None, 6.1, Non
 def test_monthly_panel_example(spark, tmp_path, with_nation):
     folder = tmp_path / "feeds"
     build_feeds(folder, with_nation)
-    store = TableStore(spark, str(tmp_path / "tables"))
+    store = Tables(spark, str(tmp_path / "tables"))
     publish_monthly_panel(spark, str(folder), store)
 
     rows = sorted(tuple(r) for r in store.read("market_trends").collect())
@@ -110,11 +110,10 @@ def test_monthly_panel_example(spark, tmp_path, with_nation):
 def test_rerun_replaces_whole_tables(spark, tmp_path):
     folder = tmp_path / "feeds"
     build_feeds(folder, False)
-    store = TableStore(spark, str(tmp_path / "tables"))
+    store = Tables(spark, str(tmp_path / "tables"))
     publish_monthly_panel(spark, str(folder), store)
-    first = store.latest("market_trends")["version"]
     publish_monthly_panel(spark, str(folder), store)
-    assert store.latest("market_trends")["version"] == first + 1
+    assert store.version("market_trends") == 2
     assert store.read("market_trends").count() == 3
 
 

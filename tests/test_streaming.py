@@ -3,6 +3,7 @@ feed into arriving files, and a restart neither loses nor repeats a batch."""
 
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -77,6 +78,21 @@ def test_permit_lines_split_within_files(spark, feeds):
     assert rerun.count() == result.count()
 
 
+def test_a_new_checkpoint_over_old_tables_loses_and_repeats_nothing(spark, feeds):
+    source, arriving, home = feeds
+    split_feed(source, arriving, "permit_lines", 3, order="line_no")
+    split_feed(source, arriving, "sales_tracker", 2)
+    permit_lines_stream_job(spark, str(arriving), str(home / "first"))
+    sales_revisions_stream_job(spark, str(arriving), str(home))
+    (home / "checkpoint").rename(home / "old checkpoint")
+    late = pq.read_table(source / "sales_tracker.parquet").slice(0, 1).to_pylist()
+    late[0] |= {"table_id": 777, "period_begin": "2020-01-01"}
+    pq.write_table(pa.Table.from_pylist(late, pq.read_schema(source / "sales_tracker.parquet")), arriving / "sales_tracker-9.parquet")
+    assert sales_revisions_stream_job(spark, str(arriving), str(home)).where("geo_id = '777'").count() == 1
+    again = permit_lines_stream_job(spark, str(arriving), str(home / "second"))
+    assert same_rows(again, building_permits_job(spark, str(source)))
+
+
 def test_labor_rates_stream(spark, feeds):
     source, arriving, home = feeds
     split_feed(source, arriving, "labor_metro", 3)

@@ -1,71 +1,69 @@
-"""Published tables: versions, atomic replacement and failed writes."""
+"""Published tables: whole and partial replacement, failed writes, and values that folder names can't tell apart."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from metropanel.schemas import PUBLISHED_TABLES
-from metropanel.sources.tables import TableStore, ensure_tables
+from metropanel.sources.tables import Tables, publish_section
 
 
-def test_publish_and_read_back(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    df = spark.createDataFrame([("1", "a"), ("2", "b")], "geo_id string, geo_name string")
-    commit = store.publish(df, "market_lookup")
-    assert commit["version"] == 1
-    assert sorted(tuple(r) for r in store.read("market_lookup").collect()) == [("1", "a"), ("2", "b")]
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_new_version_replaces_whole_table(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+def test_a_new_version_replaces_the_whole_table(spark, tmp_path):
+    store = Tables(spark, str(tmp_path))
+    assert store.version("t") == 0
     store.publish(spark.range(5), "t")
     store.publish(spark.range(2), "t")
-    assert store.latest("t")["version"] == 2
+    assert store.version("t") == 2
     assert store.read("t").count() == 2
 
 
-def test_table_can_be_rebuilt_from_itself(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+def test_a_table_can_be_rebuilt_from_itself(spark, tmp_path):
+    store = Tables(spark, str(tmp_path))
     store.publish(spark.range(3), "t")
     store.publish(store.read("t").withColumn("id", F.col("id") * 10), "t")
     assert sorted(r.id for r in store.read("t").collect()) == [0, 10, 20]
 
 
-def test_failed_write_leaves_previous_table(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
+    store = Tables(spark, str(tmp_path))
     store.publish(spark.range(3), "t")
     broken = spark.range(3).withColumn("id", F.when(F.col("id") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("id")))
     with pytest.raises(Exception):
         store.publish(broken, "t")
-    assert store.latest("t")["version"] == 1
+    assert store.version("t") == 1
     assert store.read("t").count() == 3
 
 
-def test_partitioned_section_keeps_column_order(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    df = spark.createDataFrame([("1", 2020, 5), ("2", 2020, 7)], "geo_id string, year int, n int")
-    store.publish(df, "section", partition_by=["geo_id"])
-    out = store.read("section")
-    assert out.columns == ["geo_id", "year", "n"]
-    assert sorted(tuple(r) for r in out.collect()) == [("1", 2020, 5), ("2", 2020, 7)]
+def test_a_section_keeps_blank_and_missing_markets_and_its_column_order(spark, tmp_path):
+    store = Tables(spark, str(tmp_path))
+    df = spark.createDataFrame([("1", 2020, 5), ("", 2020, 7), (None, 2020, 8), ("a/b=c", 2020, 9)], "geo_id string, year int, n int")
+    publish_section(store, "section", df)
+    assert store.read("section").columns == ["geo_id", "year", "n"]
+    assert rows(store.read("section")) == rows(df)
+    publish_section(store, "empty", df.limit(0))
+    assert store.read("empty").count() == 0
 
 
-def test_ensure_tables_creates_missing_and_keeps_existing(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
+def test_missing_tables_are_created_and_others_stay(spark, tmp_path):
+    store = Tables(spark, str(tmp_path))
     store.publish(spark.createDataFrame([("1", "a")], "geo_id string, geo_name string"), "market_lookup")
-    ensure_tables(store, PUBLISHED_TABLES)
+    store.ensure(PUBLISHED_TABLES)
     assert store.read("market_lookup").count() == 1
     assert store.read("market_trends").count() == 0
     assert store.read("market_trends").schema == PUBLISHED_TABLES["market_trends"]
 
 
-def test_publish_parts_rewrites_only_touched_parts(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    first = spark.createDataFrame([("a", 1, "p1"), ("b", 2, "p2")], "k string, v int, part string")
-    c1 = store.publish_parts(first, "t", "part")
-    second = spark.createDataFrame([("b", 3, "p2"), ("c", 4, "p3")], "k string, v int, part string")
-    c2 = store.publish_parts(second, "t", "part")
-    assert c2["parts"]["p1"] == c1["parts"]["p1"]
-    assert c2["parts"]["p2"] != c1["parts"]["p2"]
-    assert sorted(tuple(r) for r in store.read("t").collect()) == [("a", 1), ("b", 3), ("c", 4)]
-    assert [tuple(r) for r in store.read_parts("t", ["p3"]).collect()] == [("c", 4)]
-    assert store.read_parts("t", ["p9"]).count() == 0
+def test_only_the_given_parts_are_replaced(spark, tmp_path):
+    store, part = Tables(spark, str(tmp_path)), F.col("k")
+    table = lambda *values: spark.createDataFrame(values, "k string, v int")
+    store.publish(table(("a", 1), ("b", 2), ("c", 3)), "t", part)
+    store.replace_parts(table(("b", 20), ("d", 40)), "t", part, "first")
+    store.replace_parts(table(("b", 200)), "t", part)
+    assert rows(store.read("t")) == [("a", 1), ("b", 200), ("c", 3), ("d", 40)]
+    assert rows(store.read("t", ["b", "x"])) == [("b", 200)]
+    assert store.has_batch("t", "first") and not store.has_batch("t", "second")
+    store.publish(table(("z", 9)), "t", part)
+    assert rows(store.read("t")) == [("z", 9)]
