@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metropanel.functions.codes import NATIONAL_ID
+
 
 def crosswalk_pairs(raw: DataFrame) -> DataFrame:
     """Distinct (geo_id, region_id) pairs of the region crosswalk, null sides dropped."""
@@ -33,6 +35,13 @@ def restrict_to_markets(df: DataFrame, markets: DataFrame, key: str = "geo_id")
     return df.join(markets.select(F.col("geo_id").alias(key)), key, "left_semi")
 
 
+def filter_markets(df: DataFrame, geo_ids: list[str] | None, include_national: bool = False) -> DataFrame:
+    """Keep the rows of chosen markets, and the nation's if asked for; None chooses all markets."""
+    if geo_ids is None:
+        return df
+    return df.where(F.col("geo_id").isin([*geo_ids, NATIONAL_ID] if include_national else geo_ids))
+
+
 def attach_market_names(df: DataFrame, markets: DataFrame) -> DataFrame:
     """Keep rows of listed markets and take the market list's name."""
     return df.drop("geo_name").join(markets.select("geo_id", "geo_name"), "geo_id", "inner")

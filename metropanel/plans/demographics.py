@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metropanel.functions.display import currency_text, percent_text
@@ -12,6 +12,9 @@ from metropanel.sources.feeds import Feeds
 
 METRO_LEVEL = "US.CBSA"
 
+#: What makes two metros comparable; population counts by its logarithm.
+COMPARED = ["population", "population_growth", "unemployment_rate", "median_income", "renter_rate", "vacancy_rate"]
+
 PERCENT_COLUMNS = ["population_growth", "unemployment_rate", "owner_rate", "renter_rate", "vacancy_rate"]
 
 
@@ -63,6 +66,33 @@ def demographic_display(profile: DataFrame) -> DataFrame:
     )
 
 
+def comparable_markets(profile: DataFrame, k: int = 5, block_rows: int = 500) -> DataFrame:
+    """Each metro's ``k`` nearest others over six standardised measures, ties by id.
+
+    Every metro is compared with all others, block by block: a block of profiles is one row,
+    which gives each metro its ``k`` nearest of that block, so that no table of all pairs arises.
+    """
+    measures = {name: F.col(name).cast("double") for name in COMPARED} | {"population": F.ln(F.col("population").cast("double"))}
+    metros = profile.where(F.col("population") > 0).dropna(subset=COMPARED).select("geo_id", "geo_name", *[x.alias(c) for c, x in measures.items()])
+    scale = metros.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("spread"), (F.min(c) == F.max(c)).alias("constant")).alias(f"{c}_scale") for c in COMPARED])
+    scaled = [
+        F.when(F.col(f"{c}_scale.constant"), F.lit(0.0)).otherwise((F.col(c) - F.col(f"{c}_scale.mean")) / F.col(f"{c}_scale.spread")) for c in COMPARED
+    ]
+    # The scale is a single row.
+    points = metros.join(F.broadcast(scale)).select("geo_id", "geo_name", F.array(*scaled).alias("at"))
+    blocks = points.groupBy(F.floor(F.pmod(F.xxhash64("geo_id"), F.lit(1_000_000)) / F.greatest(F.lit(1), F.lit(1_000_000 * block_rows) / F.lit(points.count() + 1))).alias("block"))
+    peers = blocks.agg(F.collect_list(F.struct("geo_id", "geo_name", "at")).alias("peers")).select("peers")
+
+    def away(peer):
+        squares = F.zip_with(F.col("at"), peer["at"], lambda x, y: (x - y) * (x - y))
+        return F.struct(F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance"), peer["geo_id"].alias("peer_id"), peer["geo_name"].alias("peer_name"))
+
+    others = F.filter("peers", lambda peer: peer["geo_id"] != F.col("geo_id"))
+    nearest = points.join(peers).select("geo_id", F.inline(F.slice(F.array_sort(F.transform(others, away)), 1, k)))
+    rank = F.row_number().over(Window.partitionBy("geo_id").orderBy("distance", "peer_id"))
+    return nearest.withColumn("rank", rank).where(F.col("rank") <= k).select("geo_id", "rank", "peer_id", "peer_name", "distance")
+
+
 def demographic_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     return demographic_profile(feeds.table("geo_enrichment"), feeds.table("unemployment_multiplier"))
@@ -70,3 +100,7 @@ def demographic_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def demographic_display_job(spark: SparkSession, folder: str) -> DataFrame:
     return demographic_display(demographic_profile_job(spark, folder))
+
+
+def comparable_markets_job(spark: SparkSession, folder: str) -> DataFrame:
+    return comparable_markets(demographic_profile_job(spark, folder))

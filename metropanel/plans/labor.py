@@ -93,6 +93,24 @@ def labor_area_remap(parsed: DataFrame, raw_markets: DataFrame) -> DataFrame:
     )
 
 
+def labor_area_names(parsed: DataFrame, areas: DataFrame, markets: DataFrame) -> DataFrame:
+    """A name for every area code of the labor feed: the market list's, else the area catalogue's.
+
+    Of several names that the catalogue has for a code, the smallest counts.
+    """
+    used = parsed.where(F.col("series_id").isNotNull()).select(area_code("series_id").alias("area_code")).distinct()
+    names = areas.groupBy(F.substring("area_code", 5, 5).alias("area_code")).agg(F.min(strip(codes.clean_market_name("area_text"))).alias("area_name"))
+    mapped = used.withColumn("geo_id", codes.recode("area_code", codes.LABOR_AREA_RECODES))
+    joined = mapped.join(names, "area_code", "left").join(markets.select("geo_id", F.col("geo_name").alias("listed_name")), "geo_id", "left")
+    return joined.select(
+        "area_code",
+        "geo_id",
+        F.coalesce("listed_name", "area_name").alias("geo_name"),
+        "area_name",
+        F.when(F.col("listed_name").isNotNull(), F.lit("market_list")).when(F.col("area_name").isNotNull(), F.lit("labor_areas")).alias("source"),
+    )
+
+
 def labor_conflicts(parsed: DataFrame) -> DataFrame:
     """Observations delivered more than once, and whether the copies disagree."""
     grouped = parsed.groupBy("series_id", "year", "period").agg(
@@ -191,6 +209,11 @@ def labor_area_remap_job(spark: SparkSession, folder: str) -> DataFrame:
     return labor_area_remap(labor_series_parse(feeds.table("labor_metro")), feeds.table("market_list"))
 
 
+def labor_area_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = Feeds(spark, folder)
+    return labor_area_names(labor_series_parse(feeds.table("labor_metro")), feeds.table("labor_areas"), market_list(feeds.table("market_list")))
+
+
 def labor_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
     return labor_conflicts(labor_series_parse_job(spark, folder))
 

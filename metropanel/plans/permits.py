@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from metropanel.functions import codes
 from metropanel.functions.numbers import safe_ratio, whole_number
 from metropanel.functions.periods import month_calendar, month_index, survey_month
+from metropanel.operators.geo import filter_markets
 from metropanel.operators.picks import first_per_key
 from metropanel.operators.survey import (
     field,
@@ -22,7 +23,7 @@ from metropanel.schemas import PERMIT_COUNTS
 from metropanel.plans.population import population_history
 from metropanel.functions.text import strip
 from metropanel.sources.feeds import Feeds
-from metropanel.sources.tables import TableStore, publish_section, work_store
+from metropanel.sources.tables import Tables, publish_section, work_store
 
 # Header names of the four reported unit counts, in the order of PERMIT_COUNTS.
 REPORTED_UNITS = ["Units 1-unit rep", "Units 2-units rep", "Units 3-4 units rep", "Units 5+ units rep"]
@@ -146,10 +147,7 @@ def annual_permits(
         F.min_by("geo_name", F.when(F.col("month").isNotNull(), F.struct("month", "geo_name"))).alias("geo_name"),
         *[F.sum(c).alias(c) for c in PERMIT_COUNTS],
     ).select("geo_id", "geo_name", F.lit(open_year).alias("year"), *PERMIT_COUNTS)
-    result = closed.unionByName(opened)
-    if geo_ids is not None:
-        result = result.where(F.col("geo_id").isin(geo_ids))
-    return result
+    return filter_markets(closed.unionByName(opened), geo_ids)
 
 
 def permit_annual_vs_monthly(lines: DataFrame, years: tuple[int, int] = (2014, 2019)) -> DataFrame:
@@ -294,13 +292,12 @@ def building_permits_job(spark: SparkSession, folder: str) -> DataFrame:
     return building_permits(_lines(spark, folder))
 
 
-def load_building_permits(spark: SparkSession, folder: str, store: TableStore) -> dict:
+def load_building_permits(spark: SparkSession, folder: str, store: Tables) -> None:
     """Replace the building_permits table and record which period files arrived."""
     lines = _lines(spark, folder)
-    commits = {"building_permits": store.publish(building_permits(lines), "building_permits")}
+    store.publish(building_permits(lines), "building_permits")
     expected = expected_period_files(spark, MONTHLY_YEARS, (ANNUAL_YEARS[0], ANNUAL_YEARS[0] - 1))
-    commits["permit_period_files"] = store.publish(permit_period_files(lines, expected), "monthly_permit_files")
-    return commits
+    store.publish(permit_period_files(lines, expected), "monthly_permit_files")
 
 
 def building_permits_load_job(spark: SparkSession, folder: str) -> DataFrame:

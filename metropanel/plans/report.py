@@ -7,103 +7,103 @@ and annual permits can be read side by side. One market is just a filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metropanel.functions.codes import NATIONAL_ID, PERMIT_CODE_RECODES, recode
+from metropanel.functions.codes import NATIONAL_NAME, PERMIT_CODE_RECODES, recode
+from metropanel.functions.display import plain_number
+from metropanel.operators.geo import filter_markets
 from metropanel.plans.demographics import demographic_display, demographic_profile
 from metropanel.plans.permits import annual_permits
-from metropanel.plans.sales import market_changes, market_rows, national_comparison, newest_revisions, typed_rows
+from metropanel.plans.sales import MARKET_TYPES, market_changes, market_rows, national_comparison, newest_revisions, typed_rows
 from metropanel.sources.feeds import Feeds
-from metropanel.sources.tables import TableStore, publish_section, work_store
-
-# Display labels of the demographic variables in the report, by enrichment variable.
-VARIABLE_LABELS = {
-    "TOTPOP_CY": "2020 Total Population",
-    "OWNER_CY": "Owner Occupied",
-    "RENTER_CY": "Renter Occupied",
-    "VACANT_CY": "Vacant Housing",
-    "TOTHU_CY": "2020 Total Housing Units",
-    "POPGRW10CY": "2010-2020 Average Annual Population Growth",
-    "UNEMPRT_CY": "Unemployment Rate",
-    "MEDHINC_CY": "Median Household Income",
+from metropanel.sources.tables import Tables, publish_section, work_store
+
+# What readers see for each line of the demographics section, in this order.
+DEMOGRAPHIC_LABELS = {
+    "population": "2020 Total Population",
+    "housing_units": "2020 Total Housing Units",
+    "population_growth": "2010-2020 Average Annual Population Growth",
+    "unemployment_rate": "Unemployment Rate",
+    "median_income": "Median Household Income",
+    "owner_rate": "OwnerOccupancyRate",
+    "renter_rate": "RenterOccupancyRate",
+    "vacancy_rate": "VacancyRate",
 }
 
-# Report columns of the demographic section and the variable each shows.
-DEMOGRAPHIC_COLUMNS = {
-    "population": "TOTPOP_CY",
-    "housing_units": "TOTHU_CY",
-    "population_growth": "POPGRW10CY",
-    "unemployment_rate": "UNEMPRT_CY",
-    "median_income": "MEDHINC_CY",
-}
+# Report sections that set a market beside the nation, and the measure that each shows.
+COMPARED_SECTIONS = {"mediansales": "median_sale_price", "monthsofsupply": "months_of_supply"}
 
 SECTIONS = ["demographics", "market_changes", "median_sales", "months_of_supply", "annual_permits"]
 
 
-def label_variables(df: DataFrame, labels: dict[str, str]) -> DataFrame:
-    """Rename columns to display labels (for human-readable exports)."""
-    return df.withColumnsRenamed({k: v for k, v in labels.items() if k in df.columns})
+def _lines(df: DataFrame, section: str, month: Column, lines: list[tuple[Column, Column]]) -> DataFrame:
+    """One row for each (label, value) of a row, numbered from 1; null values keep their row."""
+    numbered = F.array(*[F.struct(F.lit(k).alias("line"), label.alias("label"), value.alias("value")) for k, (label, value) in enumerate(lines, 1)])
+    return df.select("geo_id", F.lit(section).alias("section"), month.alias("month"), F.inline(numbered))
+
+
+def labelled_demographics(display: DataFrame) -> DataFrame:
+    """The demographic figures of each market under the labels that readers see."""
+    return _lines(display, "demographics", F.lit(None).cast("date"), [(F.lit(label), F.col(c)) for c, label in DEMOGRAPHIC_LABELS.items()])
+
+
+def report_labels(display: DataFrame, comparison: DataFrame) -> DataFrame:
+    """All labelled figures of the report: demographics, and each market's prices and supply beside the nation's."""
+    found = labelled_demographics(display)
+    for section, measure in COMPARED_SECTIONS.items():
+        sides = [(F.col("geo_name"), plain_number(f"market_{measure}")), (F.lit(NATIONAL_NAME), plain_number(f"us_{measure}"))]
+        found = found.unionByName(_lines(comparison, section, F.col("month"), sides))
+    return found
 
 
-def demographic_labels() -> dict[str, str]:
-    return {col: VARIABLE_LABELS[var] for col, var in DEMOGRAPHIC_COLUMNS.items()}
+def _demographics(feeds: Feeds) -> DataFrame:
+    return demographic_display(demographic_profile(feeds.table("geo_enrichment"), feeds.table("unemployment_multiplier")))
 
 
-def _sections(feeds: Feeds, current: DataFrame, comparison: DataFrame) -> dict[str, DataFrame]:
+def _sections(feeds: Feeds, current: DataFrame, comparison: DataFrame, geo_ids: list[str] | None, include_national: bool) -> dict[str, DataFrame]:
     keys = ["geo_id", "geo_name", "month", "position"]
-    return {
-        "demographics": demographic_display(
-            demographic_profile(feeds.table("geo_enrichment"), feeds.table("unemployment_multiplier"))
-        ),
-        "market_changes": market_changes(current),
+    sections = {
+        "demographics": labelled_demographics(_demographics(feeds)),
+        "market_changes": market_changes(current, types=MARKET_TYPES if include_national else ("metro",)),
         "median_sales": comparison.select(*keys, "market_median_sale_price", "us_median_sale_price"),
         "months_of_supply": comparison.select(*keys, "market_months_of_supply", "us_months_of_supply"),
         "annual_permits": annual_permits(feeds.table("permit_lines")).withColumn("geo_id", recode("geo_id", PERMIT_CODE_RECODES)),
     }
-
-
-def _only(sections: dict[str, DataFrame], geo_ids: list[str] | None) -> dict[str, DataFrame]:
-    if geo_ids is None:
-        return sections
-    return {name: df.where(F.col("geo_id").isin(geo_ids)) for name, df in sections.items()}
+    return {name: filter_markets(df, geo_ids, include_national) for name, df in sections.items()}
 
 
 def _current_sales(feeds: Feeds, geo_ids: list[str] | None) -> DataFrame:
     """Newest sales rows of the chosen markets, and of the nation they are compared with."""
-    typed = typed_rows(market_rows(feeds.table("sales_tracker")))
-    if geo_ids is not None:
-        typed = typed.where(F.col("geo_id").isin([*geo_ids, NATIONAL_ID]))
-    return newest_revisions(typed)
+    return newest_revisions(filter_markets(typed_rows(market_rows(feeds.table("sales_tracker"))), geo_ids, include_national=True))
 
 
-def report_sections(spark: SparkSession, folder: str, geo_ids: list[str] | None = None) -> dict[str, DataFrame]:
+def report_sections(spark: SparkSession, folder: str, geo_ids: list[str] | None = None, include_national: bool = False) -> dict[str, DataFrame]:
     """The report sections as plans (nothing written)."""
     feeds = Feeds(spark, folder)
     current = _current_sales(feeds, geo_ids)
-    return _only(_sections(feeds, current, national_comparison(current)), geo_ids)
+    return _sections(feeds, current, national_comparison(current), geo_ids, include_national)
 
 
 def publish_market_report(
-    spark: SparkSession, folder: str, store: TableStore, geo_ids: list[str] | None = None, prefix: str = "report"
-) -> dict:
-    """Publish every section, partitioned by market, and return the commits.
+    spark: SparkSession, folder: str, store: Tables, geo_ids: list[str] | None = None, prefix: str = "report", include_national: bool = False
+) -> None:
+    """Publish every section, split by market; with ``include_national`` the market changes show the nation too.
 
     The newest-revision sales table and the national comparison feed three sections,
     so they are published first and the sections read them back instead of typing
     the sales feed three times.
     """
     feeds = Feeds(spark, folder)
-    commits = {"sales_current": store.publish(_current_sales(feeds, geo_ids), f"{prefix}_sales_current")}
+    store.publish(_current_sales(feeds, geo_ids), f"{prefix}_sales_current")
     current = store.read(f"{prefix}_sales_current")
-    commits["national_comparison"] = publish_section(store, f"{prefix}_national_comparison", national_comparison(current))
+    publish_section(store, f"{prefix}_national_comparison", national_comparison(current))
     comparison = store.read(f"{prefix}_national_comparison")
-    for name, df in _only(_sections(feeds, current, comparison), geo_ids).items():
-        commits[name] = publish_section(store, f"{prefix}_{name}", df)
-    return commits
+    for name, df in _sections(feeds, current, comparison, geo_ids, include_national).items():
+        publish_section(store, f"{prefix}_{name}", df)
 
 
-def report_index(store: TableStore, prefix: str = "report") -> DataFrame:
+def report_index(store: Tables, prefix: str = "report") -> DataFrame:
     """Rows per section and market of a published report."""
     parts = [
         store.read(f"{prefix}_{name}").groupBy("geo_id").agg(F.count("*").alias("rows")).select(
@@ -122,3 +122,10 @@ def market_report_job(spark: SparkSession, folder: str) -> DataFrame:
     store = work_store(spark, folder)
     publish_market_report(spark, folder, store)
     return report_index(store)
+
+
+def report_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the labelled sections, split by market, and return them."""
+    feeds, store = Feeds(spark, folder), work_store(spark, folder)
+    publish_section(store, "report_labels", report_labels(_demographics(feeds), national_comparison(_current_sales(feeds, None))))
+    return store.read("report_labels")

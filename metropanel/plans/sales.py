@@ -22,6 +22,16 @@ from metropanel.sources.tables import publish_section, work_store
 
 MARKET_TYPES = ("metro", "national")
 
+#: What decides between revisions of one region and month: the newest, then these measures, then
+#: all other delivered columns as text or number, so that the choice never depends on row order.
+REVISION_ORDER = [
+    "last_updated", "new_listings", "median_dom", "region_type", "region", "period_begin", "parent_metro_region",
+    "parent_metro_region_metro_code", "price_text", *(c for c in SALES_MEASURES if c not in ("new_listings", "median_dom")),
+]
+
+#: The measures that the report shows.
+REPORTED_MEASURES = ["median_sale_price", "median_dom", "new_listings", "price_drops", "months_of_supply"]
+
 TYPED_COLUMNS = ["geo_id", "region_type", "geo_name", "month", "median_sale_price", *SALES_MEASURES]
 
 # Report names of the change columns copied onto a market's newest row.
@@ -57,13 +67,16 @@ def sales_quarantine(raw: DataFrame) -> DataFrame:
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Every typeable raw row (revisions and repeats kept) with its month and parsed price.
 
-    Keeps the raw table_id, parent code and parent name next to the typed columns.
+    Keeps the raw columns that REVISION_ORDER needs next to the typed ones.
     """
     ok = raw.where(F.col("table_id").isNotNull() & feed_date("period_begin").isNotNull())
     return ok.select(
         "table_id",
         "parent_metro_region_metro_code",
         "parent_metro_region",
+        "region",
+        "period_begin",
+        F.col("median_sale_price").alias("price_text"),
         "last_updated",
         codes.recode(codes.id_text("table_id"), codes.SALES_ID_RECODES).alias("geo_id"),
         "region_type",
@@ -86,9 +99,8 @@ def market_rows(raw: DataFrame) -> DataFrame:
 
 
 def newest_revisions(typed: DataFrame) -> DataFrame:
-    """One row per (table_id, month): the newest last_updated, then the larger
-    new_listings, then the larger median_dom (nulls lowest)."""
-    return best_per_key(typed, ["table_id", "month"], ["last_updated", "new_listings", "median_dom"])
+    """One row per (table_id, month): the newest, ties by REVISION_ORDER (larger wins, nulls lowest)."""
+    return best_per_key(typed, ["table_id", "month"], REVISION_ORDER)
 
 
 def sales_feed_typed(raw: DataFrame) -> DataFrame:
@@ -96,6 +108,67 @@ def sales_feed_typed(raw: DataFrame) -> DataFrame:
     return newest_revisions(typed_rows(raw)).select(*TYPED_COLUMNS)
 
 
+def sales_revision_impact(typed: DataFrame) -> DataFrame:
+    """How far each market's first published figures moved by their latest revision, per measure.
+
+    One aggregate finds the first and the latest revision of a region and month together, so
+    a month with many revisions is reduced on the map side.
+    """
+    rest = F.struct(*REVISION_ORDER[1:])
+    values = F.struct("geo_id", "region_type", *REPORTED_MEASURES)
+    ends = typed.groupBy("table_id", "month").agg(
+        F.max(F.struct("last_updated", rest.alias("rest"), values.alias("of"))).alias("latest"),
+        F.max(F.struct((-F.unix_micros("last_updated")).alias("age"), rest.alias("rest"), values.alias("of"))).alias("first"),
+    )
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"first.of.{m}").alias("before"), F.col(f"latest.of.{m}").alias("after")) for m in REPORTED_MEASURES])
+    rows = ends.where(F.col("latest.of.region_type").isin(*MARKET_TYPES)).select(F.col("latest.of.geo_id").alias("geo_id"), F.inline(pairs))
+    counted = F.col("before").isNotNull() & F.col("after").isNotNull() & (F.col("before") != 0)
+    change = F.when(counted & (F.col("before") != F.col("after")), F.abs(safe_ratio("after", "before") - F.lit(1.0)))
+    return rows.groupBy("geo_id", "measure").agg(
+        F.count_if(counted).alias("months"), F.count(change).alias("revised"), F.avg(change).alias("mean_change"), F.max(change).alias("largest_change")
+    )
+
+
+def sales_versions(typed: DataFrame) -> DataFrame:
+    """Every published version of a region's month, with the time span in which it was the newest."""
+    versions = best_per_key(typed, ["table_id", "month", "last_updated"], REVISION_ORDER[1:])
+    in_time = Window.partitionBy("table_id", "month").orderBy("last_updated")
+    return versions.select(
+        "table_id",
+        "month",
+        F.row_number().over(in_time).alias("version"),
+        F.col("last_updated").alias("valid_from"),
+        F.lead("last_updated").over(in_time).alias("valid_to"),
+        "geo_id",
+        "region_type",
+        *REPORTED_MEASURES,
+    )
+
+
+def subregion_report(current: DataFrame) -> DataFrame:
+    """Each zip code, city and county against its metro in the same month, with its price rank among its like."""
+    parent = F.col("parent_metro_region_metro_code")
+    regions = current.where(~F.col("region_type").isin(*MARKET_TYPES) & parent.isNotNull())
+    metros = _markets(current).select(
+        F.col("table_id").alias("parent_metro_region_metro_code"), "month", *[F.col(c).alias(f"metro_{c}") for c in ("median_sale_price", "median_sale_price_yoy", "median_dom", "months_of_supply")]
+    )
+    by_price = Window.partitionBy("parent_metro_region_metro_code", "region_type", "month").orderBy(F.col("median_sale_price").desc_nulls_last())
+    gap = lambda c: F.col(c) - F.col(f"metro_{c}")
+    return regions.join(metros, ["parent_metro_region_metro_code", "month"], "left").select(
+        F.col("table_id").alias("region_id"),
+        "month",
+        codes.recode(codes.id_text(parent), codes.SALES_ID_RECODES).alias("geo_id"),
+        "region_type",
+        "region",
+        "median_sale_price",
+        safe_ratio("median_sale_price", "metro_median_sale_price").alias("price_ratio"),
+        gap("median_sale_price_yoy").alias("growth_gap"),
+        gap("median_dom").alias("dom_gap"),
+        gap("months_of_supply").alias("supply_gap"),
+        F.when(F.col("median_sale_price").isNotNull(), F.rank().over(by_price)).alias("price_rank"),
+    )
+
+
 def _markets(current: DataFrame, types=("metro",)) -> DataFrame:
     return current.where(F.col("region_type").isin(*types))
 
@@ -110,9 +183,9 @@ def sales_snapshot(current: DataFrame, offsets=(0, 1, 12)) -> DataFrame:
     return ranked.withColumn("position", F.col("position").cast("int")).where(F.col("position").isin(*offsets))
 
 
-def market_changes(current: DataFrame, offsets=(0, 1, 12)) -> DataFrame:
+def market_changes(current: DataFrame, offsets=(0, 1, 12), types=("metro",)) -> DataFrame:
     """The report's market-change section: three months per metro, with changes on the newest."""
-    ranked = positions(_markets(current), ["geo_id"], [F.col("month").desc()], "position").where(
+    ranked = positions(_markets(current, types), ["geo_id"], [F.col("month").desc()], "position").where(
         F.col("position").isin(*offsets)
     )
     newest = F.col("position") == 0
@@ -304,6 +377,18 @@ def sales_feed_typed_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_feed_typed(raw)
 
 
+def sales_revision_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_revision_impact(typed_rows(market_rows(_raw(spark, folder))))
+
+
+def sales_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_versions(typed_rows(_raw(spark, folder)))
+
+
+def subregion_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return subregion_report(_current(spark, folder))
+
+
 def sales_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_quarantine(_raw(spark, folder))
 

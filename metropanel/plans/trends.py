@@ -4,7 +4,7 @@ and the summaries that read the panel.
 ``publish_monthly_panel`` is the production flow: it loads building permits into
 the building_permits table, builds the panel from that table and publishes
 market_trends, population, market_lookup and the coverage audit, each replaced
-whole and atomically through a :class:`TableStore`.
+whole through :class:`Tables`.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metropanel.functions.numbers import safe_ratio
-from metropanel.functions.periods import month_index
+from metropanel.functions.periods import month_index, month_part
 from metropanel.operators.merge import replace_keys
 from metropanel.plans.housing import housing_panel
 from metropanel.plans.labor import unemployment_panel
@@ -22,7 +22,7 @@ from metropanel.plans.permits import building_permits, load_building_permits
 from metropanel.plans.population import population_history
 from metropanel.schemas import PERMIT_COUNTS
 from metropanel.sources.feeds import Feeds
-from metropanel.sources.tables import TableStore, work_store
+from metropanel.sources.tables import Tables, work_store
 
 PANEL_MEASURES = ["home_value", "average_rent", "unemployment_rate", "permit_1unit"]
 
@@ -157,54 +157,44 @@ def panel_inputs(spark: SparkSession, folder: str):
     return feeds, housing, unemployment
 
 
-def publish_monthly_panel(spark: SparkSession, folder: str, store: TableStore) -> dict:
+def publish_monthly_panel(spark: SparkSession, folder: str, store: Tables) -> None:
     """Load permits and population, then build and publish the panel, lookup and audit.
 
     Every table is replaced whole; the panel reads permits from the published
     building_permits table, never from a table this run is writing.
     """
     feeds, housing, unemployment = panel_inputs(spark, folder)
-    commits = load_building_permits(spark, folder, store)
-    commits["population"] = store.publish(population_history(feeds.table("geo_enrichment")), "population")
+    load_building_permits(spark, folder, store)
+    store.publish(population_history(feeds.table("geo_enrichment")), "population")
     trends = market_trends(housing, unemployment, store.read("building_permits"))
-    commits["market_trends"] = store.publish(trends, "market_trends")
+    store.publish(trends, "market_trends")
     published = store.read("market_trends")
     population = store.read("population")
-    commits["market_lookup"] = store.publish(market_lookup(published), "market_lookup")
-    commits["market_coverage_audit"] = store.publish(coverage_audit(published, population), "market_coverage_audit")
+    store.publish(market_lookup(published), "market_lookup")
+    store.publish(coverage_audit(published, population), "market_coverage_audit")
     unmatched = unmatched_markets(published, population)
-    commits["panel_markets_without_population"] = store.publish(
+    store.publish(
         unmatched.where(F.col("side") == "panel_only").select("geo_id"), "panel_markets_without_population"
     )
-    commits["population_markets_without_panel"] = store.publish(
+    store.publish(
         unmatched.where(F.col("side") == "population_only").select("geo_id"), "population_markets_without_panel"
     )
-    return commits
 
 
-def upsert_table(
-    store: TableStore, name: str, batch: DataFrame, keys: list[str], batch_id: str, period: str = "month"
-) -> dict:
-    """Merge a batch into a published table by key and commit the result atomically.
+def upsert_table(store: Tables, name: str, batch: DataFrame, keys: list[str], batch_name: str, period: str = "month") -> None:
+    """Merge a batch into a table that is published by ``period``, which is one of the keys.
 
-    The table is kept per month of ``period`` (which must be part of the key): only the
-    months the batch carries are read back and rewritten, the other months stay in
-    their folders. The commit records the batch id, so rerunning an applied batch
-    changes nothing. A table first published whole is split into months on its first
-    upsert.
+    Only the months the batch carries are read back and rewritten, and readers see all of them
+    change at once. The batch is stored first, so it is computed once. A batch whose name was
+    applied before changes nothing.
     """
-    current = store.latest(name)
-    if current and batch_id in current["info"].get("batches", []):
-        return current
-    applied = (current["info"].get("batches", []) if current else []) + [batch_id]
-    part = F.date_format(period, "yyyy-MM")
-    if current and "parts" in current:
-        months = [r.part for r in batch.select(part.alias("part")).distinct().collect()]
-        stored = store.read_parts(name, months)
-    else:
-        stored = store.read(name)
-    merged = replace_keys(stored, batch, keys).withColumn("period_part", part)
-    return store.publish_parts(merged, name, "period_part", info={"batches": applied})
+    if store.has_batch(name, batch_name):
+        return
+    part = month_part(period)
+    store.publish(batch, f"{name}_batch")
+    batch = store.read(f"{name}_batch")
+    months = [row.part for row in batch.select(part.alias("part")).distinct().collect()]
+    store.replace_parts(replace_keys(store.read(name, months), batch, keys), name, part, batch_name)
 
 
 def market_trends_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,8 @@ LABOR_METRO = _struct(
 
 LABOR_NATIONAL = _struct(("observation_date", S), ("UNRATE", D))
 
+LABOR_AREAS = _struct(("area_code", S), ("area_type_code", S), ("area_text", S))
+
 PERMIT_LINES = _struct(("file_name", S), ("line_no", L), ("line", S))
 
 GEO_ENRICHMENT = _struct(
@@ -96,6 +98,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "region_crosswalk": REGION_CROSSWALK,
     "labor_metro": LABOR_METRO,
     "labor_national": LABOR_NATIONAL,
+    "labor_areas": LABOR_AREAS,
     "permit_lines": PERMIT_LINES,
     "geo_enrichment": GEO_ENRICHMENT,
     "unemployment_multiplier": UNEMPLOYMENT_MULTIPLIER,

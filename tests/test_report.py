@@ -1,14 +1,14 @@
 """The combined market report equals its sections run alone, and one market is a filter."""
 
-from metropanel.plans.report import demographic_labels, label_variables, publish_market_report, report_index
+from metropanel.plans.report import DEMOGRAPHIC_LABELS, publish_market_report, report_index
 from metropanel.plans.sales import market_changes_job
-from metropanel.sources.tables import TableStore
+from metropanel.sources.tables import Tables
 from tests.oracle import normalise
 
 
 def test_report_sections_and_single_market(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.001")
-    store = TableStore(spark, str(tmp_path))
+    store = Tables(spark, str(tmp_path))
     publish_market_report(spark, folder, store)
     changes = store.read("report_market_changes")
     assert normalise(tuple(r) for r in changes.collect()) == normalise(
@@ -24,8 +24,12 @@ def test_report_sections_and_single_market(spark, data_root, tmp_path):
     )
     index = {(r.section, r.geo_id): r.rows for r in report_index(store).collect()}
     assert index[("market_changes", some)] == one.count()
+    labels = [r.label for r in store.read("one_demographics").orderBy("line").collect()]
+    assert labels == list(DEMOGRAPHIC_LABELS.values())
 
 
-def test_labels_for_export(spark, data_root):
-    df = spark.createDataFrame([("1", "100")], "geo_id string, population string")
-    assert label_variables(df, demographic_labels()).columns == ["geo_id", "2020 Total Population"]
+def test_a_report_of_one_market_can_keep_the_nation(spark, data_root, tmp_path):
+    store = Tables(spark, str(tmp_path))
+    publish_market_report(spark, str(data_root / "sf0.001"), store, geo_ids=["31080"], include_national=True)
+    found = {r.geo_id for r in store.read("report_market_changes").select("geo_id").distinct().collect()}
+    assert found == {"31080", "99999"}

@@ -10,6 +10,9 @@ from metropanel.plans.sales import (
     newest_revisions,
     sales_feed_typed,
     sales_quarantine,
+    sales_revision_impact,
+    sales_versions,
+    subregion_report,
     typed_rows,
 )
 
@@ -93,3 +96,52 @@ def test_national_comparison_pairs_months_and_names_markets(spark):
 def test_a_market_keeps_revisions_of_another_type(spark):
     raw = [row(5, "2020-01-01", "$1K"), row(5, "2020-01-01", "$2K", updated=T1, region_type="county"), row(6, "2020-01-01", "$3K", region_type="county")]
     assert sorted(r.median_sale_price for r in market_rows(spark.createDataFrame(raw, schemas.SALES_TRACKER)).collect()) == ["$1K", "$2K"]
+
+
+def test_ties_are_decided_by_the_delivered_text(spark):
+    raw = [row(5, "2020-01-01", "$250K"), row(5, "2020-01-01", "$99K"), row(5, "1/1/2020", "$999K")]
+    assert sales_feed_typed(spark.createDataFrame(raw, schemas.SALES_TRACKER)).first().median_sale_price == 99000.0
+
+
+REVISIONS = [
+    row(5, "2020-01-01", "$100K", median_dom=0.0, months_of_supply=2.0),
+    row(5, "2020-01-01", "$500K", updated=T0 + dt.timedelta(days=1), median_dom=9.0, months_of_supply=None),
+    row(5, "2020-01-01", "$110K", updated=T1, median_dom=5.0, months_of_supply=2.0),
+    row(5, "2020-02-01", "$200K", months_of_supply=None),
+    row(6, "2020-01-01", "$1K", region_type="city"),
+]
+
+
+def test_revision_impact_compares_first_and_latest(spark):
+    table = lambda rows: typed_rows(spark.createDataFrame(rows, schemas.SALES_TRACKER))
+    expected = {
+        ("5", "median_sale_price"): (2, 1, 0.1, 0.1), ("5", "median_dom"): (1, 0, None, None), ("5", "new_listings"): (2, 0, None, None),
+        ("5", "price_drops"): (0, 0, None, None), ("5", "months_of_supply"): (1, 0, None, None),
+    }
+    for rows in (REVISIONS, REVISIONS[::-1] * 2, [r for k, r in enumerate(REVISIONS) if k != 1]):
+        found = {(r.geo_id, r.measure): (r.months, r.revised, r.mean_change and round(r.mean_change, 9), r.largest_change and round(r.largest_change, 9)) for r in sales_revision_impact(table(rows)).collect()}
+        assert found == expected
+
+
+def test_versions_tell_what_was_current_at_any_time(spark):
+    versions = sales_versions(typed_rows(spark.createDataFrame(REVISIONS * 2, schemas.SALES_TRACKER))).collect()
+    assert sorted(r.version for r in versions if r.table_id == 5) == [1, 1, 2, 3]
+    for day in (0, 1, 20, 40):
+        at = T0 + dt.timedelta(days=day)
+        known = spark.createDataFrame([r for r in REVISIONS if r[-1] <= at], schemas.SALES_TRACKER)
+        now = at.replace(tzinfo=None)
+        stamp = lambda value: value.astimezone(dt.timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+        current = {(r.geo_id, r.month, r.median_sale_price) for r in versions if stamp(r.valid_from) <= now and (r.valid_to is None or stamp(r.valid_to) > now)}
+        assert current == {(r.geo_id, r.month, r.median_sale_price) for r in sales_feed_typed(known).collect()}
+
+
+def test_subregions_stand_beside_their_metro(spark):
+    part = lambda key, price, code=31084, kind="zip code", **more: row(key, "2020-01-01", price, region_type=kind, parent_metro_region_metro_code=code, **more)
+    raw = [row(31084, "2020-01-01", "$200K", median_sale_price_yoy=0.1, months_of_supply=None), part(1, "$100K", median_sale_price_yoy=0.3, median_dom=12.0, months_of_supply=1.0)]
+    raw += [part(2, "$300K"), part(3, None), part(4, "$300K"), part(5, "$50K", kind="city"), part(6, "$70K", code=777), part(7, "$1K", code=None)]
+    found = {r.region_id: r for r in subregion_report(newest_revisions(typed_rows(spark.createDataFrame(raw, schemas.SALES_TRACKER)))).collect()}
+    assert set(found) == set(range(1, 7))
+    one = found[1]
+    assert (one.geo_id, one.price_ratio, round(one.growth_gap, 9), one.dom_gap, one.supply_gap) == ("31080", 0.5, 0.2, 2.0, None)
+    assert [found[k].price_rank for k in range(1, 7)] == [3, 1, None, 1, 1, 1]
+    assert (found[6].price_ratio, found[6].dom_gap) == (None, None)
