@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -12,6 +11,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +29,6 @@ SHORT_PIECE = 100
 #: Stands for the rank of two neighbours that don't join.
 NO_RANK = 1 << 31
 
-#: Characters of the Unicode property White_Space.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-
 # What a character is to the split pattern
 #   's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 # LAST_*: white space before a character that is none; SHORT and LONG: an apostrophe
@@ -75,10 +72,17 @@ STEP, BEGINS = _automaton()
 
 @lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
-    """Return LETTER, NUMBER, WHITE or OTHER for every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    classes = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
-    classes[WHITE_SPACE] = WHITE
+    """Return LETTER, NUMBER, WHITE or OTHER for every code point.
+
+    The tokeniser's library says which characters each class of the split pattern matches, as
+    other libraries may go by another version of Unicode.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    classes = np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"\s")):
+        own = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks={bytes([k]): k for k in range(256)}, special_tokens={})
+        found = own.decode_bytes(own.encode_ordinary(every)).decode()
+        classes[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return classes
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -17,7 +18,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<[!?][^>]*+>?"
-    r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""",
+    r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -31,6 +32,9 @@ ASIDE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies dialog disqus footer masthead menu modal "
     "nav navbar navigation newsletter notice notices popup promo related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
+#: Of these, the ones that a part of an article may carry as well. There they count only if links
+#: or hardly any text are all it has.
+DOUBTFUL_NAMES = set("consent dialog menu related replies share social".split())
 #: Elements whose own names never exclude them.
 WHOLE = {"html", "body", "article", "main"}
 #: What an opening tag ends, as browsers have it, if it is open.
@@ -47,10 +51,13 @@ LINKED = 0.5
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "aside", "whole", "points", "own", "chars", "linked")
+    __slots__ = ("tag", "parent", "number", "block", "inner", "aside", "whole", "points", "own", "chars", "linked")
 
-    def __init__(self, tag: str, parent: _Node | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: _Node | None, number: int = 0):
+        self.tag, self.parent, self.number = tag, parent, number
+        #: The innermost element around this one that isn't inline, and how many inline ones of each name are open in it.
+        self.block: _Node = parent.block if parent and tag in INLINE else self
+        self.inner: Counter[str] = self.block.inner if self.block is not self else Counter()
         self.aside: _Aside | None = parent and parent.aside
         self.whole = tag in ("article", "main") or parent is not None and parent.whole
         self.points, self.own, self.chars, self.linked = 0.0, 0.0, 0, 0
@@ -59,10 +66,10 @@ class _Node:
 class _Aside:
     """An element marked as an aside, with the paragraph characters in it: all, and those of articles."""
 
-    __slots__ = ("outer", "beside", "inner", "here", "held", "left_out")
+    __slots__ = ("outer", "beside", "doubtful", "linked", "inner", "here", "held", "left_out")
 
-    def __init__(self, outer: _Aside | None, beside: bool):
-        self.outer, self.beside = outer, beside
+    def __init__(self, outer: _Aside | None, beside: bool, doubtful: bool = False):
+        self.outer, self.beside, self.doubtful, self.linked = outer, beside, doubtful, 0
         self.inner: list[_Aside] = []
         self.here, self.held, self.left_out = [0, 0], [0, 0], True
 
@@ -74,7 +81,8 @@ def _aside(tag: str, attributes: str, node: _Node) -> _Aside | None:
     if tag in WHOLE or not attributes:
         return None
     named = set(re.split(r"[^a-z0-9]+", " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()))
-    return None if ASIDE_NAMES.isdisjoint(named) else _Aside(node.aside, not BESIDE_NAMES.isdisjoint(named))
+    named &= ASIDE_NAMES
+    return _Aside(node.aside, not BESIDE_NAMES.isdisjoint(named), node.whole and named <= DOUBTFUL_NAMES) if named else None
 
 
 def _open_wrappers(asides: list[_Aside], found: list[tuple[_Node, str, int]]) -> None:
@@ -84,6 +92,9 @@ def _open_wrappers(asides: list[_Aside], found: list[tuple[_Node, str, int]]) ->
     Otherwise it takes the only articles or over half of the paragraphs, and comments, menus and
     the like never count.
     """
+    for node, _, linked in found:
+        if node.aside:
+            node.aside.linked += linked
     counted = [block for block in found if block[0].whole or len(block[1]) - block[2] >= PARAGRAPH] or found
     free, total = [0, 0], 0
     for node, text, linked in counted:
@@ -105,6 +116,7 @@ def _open_wrappers(asides: list[_Aside], found: list[tuple[_Node, str, int]]) ->
             kind = int(any(a.held[1] for a in level))
             most = max(a.held[kind] for a in level)
             wrappers = [a for a in level if most and 2 * a.held[kind] >= most]
+        wrappers += [a for a in level if a.doubtful and a not in wrappers and a.held[0] > max(PARAGRAPH, a.linked)]
         for aside in wrappers:
             aside.left_out = False
             free = [free[k] + aside.here[k] for k in (0, 1)]
@@ -117,17 +129,22 @@ def blocks(html: str) -> list[tuple[_Node, str, int]]:
     asides: list[_Aside] = []
     found: list[tuple[_Node, str, int]] = []
     texts: list[str] = []
-    links = linked = at = 0
+    links = linked = at = made = 0
+    opened: Counter[str] = Counter()
+
+    def leave(holder: _Node) -> None:
+        """Close all elements inside ``holder``."""
+        nonlocal node
+        while node is not holder:
+            (node.inner if node.tag in INLINE else opened)[node.tag] -= 1
+            node = node.parent
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(texts)).split()) if texts else ""
         texts.clear()
         if text:
-            holder = node
-            while holder.tag in INLINE and holder.parent:
-                holder = holder.parent
-            found.append((holder, text, min(linked, len(text))))
+            found.append((node.block, text, min(linked, len(text))))
         linked = 0
 
     for mark in MARKUP.finditer(html):
@@ -144,27 +161,28 @@ def blocks(html: str) -> list[tuple[_Node, str, int]]:
             texts.append(" ")
         if mark[2]:
             links -= tag == "a" and links > 0
-            holder = node
-            while holder and holder.tag != tag and (tag not in INLINE or holder.tag in INLINE):
-                holder = holder.parent
-            if holder and holder.tag == tag and holder.parent:
-                node = holder.parent
+            if (node.inner if tag in INLINE else opened)[tag] > 0:
+                holder = node
+                while holder.tag != tag:
+                    holder = holder.parent
+                leave(holder.parent)
             continue
         if tag in VOID:
             continue
         ends = ENDS.get(tag, set()) if tag in ENDS or tag in INLINE else {"p"}
-        holder = node
-        while holder.parent and holder.tag in INLINE and tag not in INLINE:
-            holder = holder.parent
+        holder = node if tag in INLINE else node.block
         if holder.tag in ends and holder.parent:
-            node = holder.parent
+            leave(holder.parent)
             links = 0
         links += tag == "a"
+        made += 1
         if tag in INLINE:
-            node = _Node(tag, node)
+            node = _Node(tag, node, made)
+            node.inner[tag] += 1
             continue
         aside = _aside(tag, mark[4], node)
-        node = _Node(tag, node)
+        opened[tag] += 1
+        node = _Node(tag, node, made)
         if aside:
             node.aside = aside
             asides.append(aside)
@@ -185,8 +203,11 @@ def _common(nodes: list[_Node]) -> _Node:
     place = {part: k for k, part in enumerate(path)}
     highest = 0
     for part in nodes[1:]:
+        passed = []
         while part not in place:
+            passed.append(part)
             part = part.parent
+        place |= dict.fromkeys(passed, place[part])
         highest = max(highest, place[part])
     return path[highest]
 
@@ -202,18 +223,23 @@ def main_text(html: str) -> str:
     """
     found = blocks(html)
     containers: dict[_Node, None] = {}
+    below: dict[_Node, None] = {}
     for node, text, linked in found:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
-        (node.parent or node).own += points
-        part = node
-        while part:
-            part.chars += len(text)
-            part.linked += linked
-            if part is not node or not part.parent:
-                containers[part] = None
-                part.points += points
-                points /= 2
+        node.chars += len(text)
+        node.linked += linked
+        (node.parent or node).own += 1 + text.count(",") + min(len(text) / 100, 3)
+        below[node] = None
+        part = node.parent or node
+        while part and part not in containers:
+            containers[part] = None
             part = part.parent
+    # An element is made after those around it, so each is complete before it is added to its parent.
+    for part in sorted(containers | below, key=lambda part: -part.number):
+        part.points += part.own
+        if part.parent:
+            part.parent.points += part.points / 2
+            part.parent.chars += part.chars
+            part.parent.linked += part.linked
     if not containers:
         return ""
     unlinked = lambda c: 1 - c.linked / max(1, c.chars)
@@ -225,12 +251,18 @@ def main_text(html: str) -> str:
     if not above:
         least = SCORED * max(c.own * unlinked(c) for c in containers)
         around = _common([around, *(c for c in containers if c.own and c.own * unlinked(c) >= least and c.linked < LINKED * max(1, c.chars))])
+    # The part of ``around`` that each element lies in, or None outside it.
+    inside: dict[_Node, _Node | None] = {around: around}
     kept = []
     for node, text, _ in found:
+        passed = []
         part = node
-        while part.parent and part.parent is not around and part is not around:
+        while part and part not in inside and part.parent is not around:
+            passed.append(part)
             part = part.parent
-        if part is around or part.parent is around and (above or part is best or part.linked < LINKED * max(1, part.chars)):
+        top = inside.get(part, part)
+        inside |= dict.fromkeys(passed, top)
+        if top is around or top and (above or top is best or top.linked < LINKED * max(1, top.chars)):
             kept.append(text)
     return "\n".join(kept)
 

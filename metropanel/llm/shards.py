@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metropanel.llm.components import checkpoint
+from metropanel.sources.tables import Tables, work_store
 
 #: Virtual slots; they bound the map and every table of slots. Positions are counted in parts of a slot.
 SLOTS, PARTS = 2048, 32
 
+MAP_TABLE = "slot_map"
 MAP = "version int, slot int, bytes bigint, shard int"
 
 
@@ -19,8 +21,8 @@ def place(docs: DataFrame, shards: int = 8, id_column: str = "doc_id", text_colu
     """Return (id, size, text_crc32, slot, part) of every row.
 
     The size is the text's UTF-8 bytes plus 1; a null text has none. Equal texts share a slot.
-    Only a text whose copies have over half of a shard's fair share of all bytes is spread over
-    the slots by id; there are fewer than 2 * shards of these.
+    Only a text whose copies have more than a shard's fair share of all bytes is dealt by id to
+    as many slots as it has shares; there are fewer than ``shards`` of these.
     """
     text = F.coalesce(text_column, F.lit(""))
     texts = checkpoint(
@@ -33,9 +35,11 @@ def place(docs: DataFrame, shards: int = 8, id_column: str = "doc_id", text_colu
         )
     )
     total = texts.agg(F.sum("size")).first()[0] or 0
-    heavy = texts.groupBy("digest").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > total / shards / 2)
-    spread = F.col("digest").isin([row.digest for row in heavy.collect()])
-    key = F.when(spread, F.xxhash64("digest", "id")).otherwise(F.col("digest"))
+    heavy = texts.groupBy("digest").agg(F.sum("size").alias("bytes")).where(F.col("bytes") * shards > total)
+    shares = {row.digest: -(-row.bytes * shards // total) for row in heavy.collect()}
+    key = F.col("digest")
+    for digest, n in shares.items():
+        key = F.when(F.col("digest") == digest, F.xxhash64("digest", F.pmod(F.xxhash64("id"), F.lit(n)))).otherwise(key)
     return texts.select("id", "size", "text_crc32", F.pmod(key, F.lit(SLOTS)).cast("int").alias("slot"), "part")
 
 
@@ -77,15 +81,22 @@ def rebalance(placed: DataFrame, maps: DataFrame | None, shards: int) -> DataFra
     return placed.sparkSession.createDataFrame([((newest or 0) + 1, slot, size, found[slot]) for slot, size in sizes.items()], MAP)
 
 
-def shard(docs: DataFrame, shards: int = 8, maps: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def shard(docs: DataFrame, shards: int = 8, store: Tables | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return (id, size, text_crc32, shard, position) for every row; positions run from 0 in each shard.
 
+    With a ``store``, the slot map starts from the version stored last and is stored as the next
+    one, so that a later run on grown data moves little. An empty table gives an empty one, and
+    no other columns are read.
+
     Null and repeated ids are fine: every row has a position of its own. Positions are counted
     within each part of a slot and then moved by what lies before the part, so no task sees a
     whole shard.
     """
     placed = place(docs, shards, id_column, text_column)
-    slots = rebalance(placed, maps, shards).select("slot", "shard")
+    slots = rebalance(placed, store.read(MAP_TABLE) if store and store.version(MAP_TABLE) else None, shards)
+    if store:
+        store.publish(slots, MAP_TABLE)
+    slots = slots.select("slot", "shard")
     before = Window.partitionBy("shard").orderBy("slot", "part").rowsBetween(Window.unboundedPreceding, -1)
     counted = placed.groupBy("slot", "part").agg(F.count("*").alias("n")).join(slots, "slot")
     offsets = counted.select("slot", "part", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
@@ -100,5 +111,5 @@ def shard(docs: DataFrame, shards: int = 8, maps: DataFrame | None = None, id_co
 def even_shards_job(spark: SparkSession, folder: str) -> DataFrame:
     """Put all documents into eight shards of near equal bytes."""
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    found = shard(spark.read.parquet(f"{folder}/documents.parquet"))
+    found = shard(spark.read.parquet(f"{folder}/documents.parquet"), store=work_store(spark, folder))
     return found.select("doc_id", "size", "text_crc32", law, "shard", F.col("position").alias("slot"), grown)

@@ -1,10 +1,14 @@
+import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from metropanel.llm import licences, lines, mixing, pages, shards
+from metropanel.sources.tables import Tables
 from tests.llm.rows import documents, odd_rows, prose
 
 
@@ -23,9 +27,30 @@ def test_shards_have_near_equal_bytes_and_gapless_positions(spark):
     for row in found:
         together[row.text_crc32].add(row.shard)
     assert [crc for crc, places in together.items() if len(places) > 1] == [zlib.crc32(b"hot text " * 20)]
+    assert len(together[zlib.crc32(b"hot text " * 20)]) <= 4
     assert shards.shard(documents(spark, [])).count() == 0
 
 
+def test_a_text_with_less_than_a_share_stays_whole(spark):
+    rows = [(k, text) for k, text in enumerate(prose(1000, 30))] + [(5000 + k, "copied text " * 10) for k in range(90)]
+    total = sum(len(text) + 1 for _, text in rows)
+    assert 0.5 < 8 * 90 * 121 / total < 1
+    found = shards.shard(documents(spark, rows)).collect()
+    assert len({row.shard for row in found if row.doc_id >= 5000}) == 1
+    loads = Counter()
+    for row in found:
+        loads[row.shard] += row["size"]
+    assert max(loads.values()) < 1.05 * min(loads.values())
+
+
+def test_grown_data_keep_most_of_the_stored_slot_map(spark, tmp_path):
+    store, rows = Tables(spark, str(tmp_path)), [(k, text) for k, text in enumerate(prose(900, 30))]
+    before = {row.doc_id: row.shard for row in shards.shard(documents(spark, rows[:800]), store=store).collect()}
+    after = {row.doc_id: row.shard for row in shards.shard(documents(spark, rows), store=store).collect()}
+    assert store.read(shards.MAP_TABLE).first().version == 2
+    assert sum(after[key] != at for key, at in before.items()) < 0.25 * len(before)
+
+
 def test_a_new_version_of_the_slot_map_moves_little(spark):
     placed = shards.place(documents(spark, [(k, text) for k, text in enumerate(prose(600, 30))]))
     first = shards.rebalance(placed, None, 8)
@@ -37,7 +62,7 @@ def test_a_new_version_of_the_slot_map_moves_little(spark):
 
 def test_lines_of_many_pages_of_a_site_go(spark):
     rows = [(3 * k + 1, f"menu\nstory {k}\n\n menu \nend") for k in range(20)] + [(3 * k + 2, f"menu of b {k}") for k in range(5)] + [(7, None), (10, "")]
-    found = {row.doc_id: (row.text, row.lines_dropped) for row in lines.without_boilerplate(documents(spark, rows), F.col("source"), max_share=0.5).collect()}
+    found = {row.doc_id: (row.text, row.lines_dropped) for row in lines.without_boilerplate(documents(spark, rows), F.col("source"), max_share=0.5, min_pages=3).collect()}
     assert found[4] == ("story 1\n", 3)
     assert found[5] == ("menu of b 1", 0)
     assert len(found) == len({key for key, _ in rows})
@@ -47,11 +72,26 @@ def test_lines_of_many_pages_of_a_site_go(spark):
 def test_copies_and_chance_repeats_keep_their_lines(spark):
     rows = [(3 * k + 1, f"story {k}\nmenu" + "\nIt rained." * (k < 4)) for k in range(40)]
     rows += [(3 * k + 1, "copied\ntext") for k in range(100, 130)]
-    rows += [(3 * k + 2, f"menu\npage {k}") for k in range(4)]
+    rows += [(3 * k + 2, f"menu\npage {k}") for k in range(6)]
     found = {row.doc_id: row.text for row in lines.without_boilerplate(documents(spark, rows), F.col("source")).collect()}
     assert found[1] == "story 0\nIt rained." and found[301] == "copied\ntext" and found[2] == "page 0"
 
 
+def test_lines_equal_a_plain_count_on_sites_of_any_size(spark):
+    pick = random.Random(5)
+    rows = [(3 * k + site, "\n".join(f" line {pick.randrange(3 + k % 40)} " for _ in range(4))) for site, size in ((0, 20), (1, 200), (2, 900)) for k in range(size)]
+    pages = defaultdict(set)
+    for key, text in rows:
+        pages[key % 3].add(tuple(dict.fromkeys(line.strip() for line in text.split("\n"))))
+    common = {site: {line for line, n in Counter(line for page in own for line in page).items() if n >= 5 and n > 0.1 * len(own)} for site, own in pages.items()}
+    assert all(common.values())
+    docs = documents(spark, rows).withColumn("lines_dropped", F.lit("old"))
+    for row in lines.without_boilerplate(docs, F.col("source"), max_share=0.1).collect():
+        own = dict(rows)[row.doc_id].split("\n")
+        left = [line for line in own if line.strip() not in common[row.doc_id % 3]]
+        assert (row.text, row.lines_dropped) == ("\n".join(left), len(own) - len(left))
+
+
 def aims(sizes: dict, weights: dict) -> dict:
     """Share out 1.5 times all words by weight; sources above twice their size stop there."""
     total, found = 1.5 * sum(sizes.values()), {}
@@ -155,6 +195,21 @@ def test_wrappers_named_like_asides_keep_their_article():
     assert expected in pages.main_text(f"<div class='has-sidebar'><main>{post}</main></div><div><p>{LONG * 20}</p></div>")
 
 
+def test_parts_of_an_article_keep_names_that_asides_have_too():
+    inside = f"<section class='related-work'><h2>Related work</h2><p>{LONG}</p></section>"
+    links = "<div class='related'><a href='/a'>Another long story</a> <a href='/b'>And one more of them</a></div>"
+    comments = f"<div class='comments'><p>{LONG * 9}</p></div><div class='ad'><p>{LONG}</p></div>"
+    assert pages.main_text(f"<article><p>{LONG}</p>{inside}{links}{comments}</article>") == f"{LONG}\nRelated work\n{LONG}"
+
+
+@pytest.mark.parametrize("part", ["<div>x", "<div>x</i></b></section>", "<b>x", "<a ", '<a ">" ', "<form><p>Some words that are long enough.</p>", "<p><b>word ", "<"])
+def test_time_follows_the_size_of_the_page(part):
+    page = "<i><div>" + part * (2_000_000 // len(part)) + "</p>" * 1000
+    start = time.process_time()
+    pages.main_text(page)
+    assert time.process_time() - start < 60
+
+
 def test_rows_of_a_layout_stay_together():
     row = "<div class='row'><div class='col'><p>{}</p></div></div>"
     texts = [LONG, LONG * 3, "Between.", LONG + " End."]

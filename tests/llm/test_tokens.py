@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 
 from metropanel.llm import bpe
@@ -28,5 +30,15 @@ def test_ids_equal_the_published_tokeniser_and_decode_to_the_text(spark):
     assert sorted(row.decoded_sha256 for row in digests) == expected
 
 
+def test_every_code_point_splits_as_in_the_published_tokeniser():
+    own = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=bpe.read_ranks(bpe.default_ranks()), special_tokens={})
+    pieces, sizes = bpe.Pieces(own._mergeable_ranks), np.array([len(token) for token in own.token_byte_values()])
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    for first in range(0, len(points), 100_000):
+        texts = [f"{chr(c)} a{chr(c)}'s1{chr(c)}" for c in points[first : first + 100_000]]
+        found = [ids for *_, ids, _ in bpe._encoded(pa.array(texts), pieces, sizes)]
+        assert pa.chunked_array(found).to_pylist() == own.encode_ordinary_batch(texts)
+
+
 def test_no_rows_give_no_rows(spark):
     assert bpe.token_digests(documents(spark, []), bpe.default_ranks()).count() == 0
