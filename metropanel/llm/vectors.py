@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,16 @@ TABLES, BITS = 4, 16
 RECALL, MIN_CODES, CENTRED, MAX_CODES = 0.998, 4, 32, 256
 #: Vectors that are compared at a time.
 BLOCK_ROWS = 1000
+#: Vectors of one length from which codes look for candidates. Those of rarer lengths are all
+#: compared with each other; the most common length always has codes.
+LEAST_CODED = 10_000
 
 
-def learn_codes(units: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def learn_codes(units: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray] | None:
     """Return projections (codes, dimensions, TABLES * BITS) and the values (codes, TABLES * BITS) at which their bits change.
 
+    None if even MAX_CODES codes would miss too many pairs.
+
     Each centred code starts at random and alternates between the nearest binary codes and the
     rotation that fits them best, which keeps the bits balanced. Codes are added until RECALL
     of the sample's vectors meet a neighbour that lies at the least cosine from them.
@@ -44,7 +50,7 @@ def learn_codes(units: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.nd
     turns, cuts = [], []
     while len(turns) < MIN_CODES or met.mean() < RECALL:
         if len(turns) == MAX_CODES:
-            raise ValueError(f"{MAX_CODES} codes don't find pairs with a cosine of {min_cosine}")
+            return None
         turn = np.concatenate([np.linalg.qr(random.normal(size=(size, size)))[0] for _ in range(-(-width // size))], axis=1)[:, :width]
         cut = np.zeros(width)
         if len(turns) < CENTRED:
@@ -61,8 +67,8 @@ def learn_codes(units: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.nd
     return np.stack(turns), np.stack(cuts)
 
 
-def _units(column: pa.Array, size: int) -> np.ndarray:
-    values = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
+def _units(column: pa.Array) -> np.ndarray:
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
@@ -71,7 +77,7 @@ def _keys(turns: np.ndarray, cuts: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = _units(batch.column(1), turns.shape[1])
+            units = _units(batch.column(1)) if batch.num_rows else np.zeros((0, turns.shape[1]))
             bits = np.concatenate([units @ turn >= cut for turn, cut in zip(turns, cuts)], axis=1).reshape(len(units), -1, BITS)
             keys = pa.FixedSizeListArray.from_arrays(pa.array((bits @ powers).astype(np.int32).ravel()), len(turns) * TABLES)
             yield pa.RecordBatch.from_arrays([*batch.columns, keys.cast(pa.list_(pa.int32()))], ["id", "vector", "label", "copies", "keys"])
@@ -79,7 +85,7 @@ def _keys(turns: np.ndarray, cuts: np.ndarray):
     return run
 
 
-def _compare(min_cosine: float, size: int):
+def _compare(min_cosine: float, one_length: bool):
     """Count links and connect vectors within each group; a pair counts in its first common table only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,13 +93,15 @@ def _compare(min_cosine: float, size: int):
             ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
             block, blocks = table["block"].to_numpy(), table["blocks"].to_numpy()
             at, one, two = (table[c].to_numpy() for c in ("at", "one", "two"))
-            units = _units(table["vector"].combine_chunks(), size)
+            vectors = table["vector"].combine_chunks()
+            units = _units(vectors) if one_length else None
             keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
             links, near = np.zeros(len(ids), np.int64), ids.copy()
             for a, b in zip(starts[:-1], starts[1:]):
                 if b - a < 2:
                     continue
-                linked = units[a:b] @ units[a:b].T >= min_cosine
+                own_units = units[a:b] if one_length else _units(vectors.slice(a, b - a))
+                linked = own_units @ own_units.T >= min_cosine
                 order = np.argsort(ids[a:b])
                 near[a:b][order] = ids[a:b][order][smallest_linked(linked[np.ix_(order, order)])]
                 np.fill_diagonal(linked, False)
@@ -110,48 +118,62 @@ def _compare(min_cosine: float, size: int):
     return run
 
 
+def _links(keyed: DataFrame, vectors: DataFrame, min_cosine: float, one_length: bool) -> DataFrame:
+    """Compare the vectors of each bucket; ``keyed`` says with id, label, at and key which those are."""
+    crowds = keyed.groupBy("label", "at", "key").count().where("count > 1")
+    crowds = crowds.select("label", "at", "key", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
+    placed = paired_blocks(keyed.join(crowds, ["label", "at", "key"])).drop("label")
+    groups = ["label", "at", "key", "one", "two"]
+    compared = placed.join(vectors, "id").repartition(*groups).sortWithinPartitions(*groups)
+    return compared.mapInArrow(_compare(min_cosine, one_length), "node bigint, near bigint, links bigint")
+
+
 def near_vectors(
     vectors: DataFrame, min_cosine: float = 0.98, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label"
 ) -> DataFrame:
     """Return (id, n_links, component_id, kept) for every row.
 
-    Two vectors are linked if their labels are equal and not null and their cosine, in double
-    precision, is at least ``min_cosine``. component_id is the smallest id that links reach.
-    Vectors that are null, zero, of another length than most, or hold null or non-finite
-    numbers are linked with nothing. Ids should be unique and not null.
+    Two vectors are linked if their labels are equal and not null, their lengths are equal, and
+    their cosine, in double precision, is at least ``min_cosine``. component_id is the smallest id
+    that links reach. Vectors that are null, empty, zero, or hold null or non-finite numbers are
+    linked with nothing. Ids should be unique: rows that repeat one come back as often as they
+    are there, with the links of one of them. A row without an id has no links. An empty table
+    gives an empty one, and further columns aren't read.
 
     Equal vectors are merged first. Only ids and keys are shuffled to find tables' buckets;
     vectors go to buckets with company. A large bucket is cut into blocks that tasks compare
-    two by two, and each passes on one row a vector, whatever the number of pairs.
+    two by two, and each passes on one row a vector, whatever the number of pairs. Where codes
+    would miss too many pairs, and among vectors of rare lengths, a length is one bucket.
     """
-    spark = vectors.sparkSession
-    ship_library(spark)
+    ship_library(vectors.sparkSession)
     rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), F.col(label_column).alias("label"))
     # Scaled by the largest component first, so that no square overflows or vanishes.
     top = F.array_max(F.transform("vector", F.abs))
     finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = rows.where(F.col("label").isNotNull() & finite & (F.size("vector") > 0)).where(top > 0)
-    usable = usable.select("id", F.transform("vector", lambda x: x / top).alias("vector"), "label")
-    size = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if size is None:
-        return _result(rows, None, id_column)
-    usable = checkpoint(usable.where(F.size("vector") == size.n).withColumn("digest", F.xxhash64("vector", "label")))
+    usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & finite & (F.size("vector") > 0)).where(top > 0)
+    usable = checkpoint(usable.select("id", F.transform("vector", lambda x: x / top).alias("vector"), "label").dropDuplicates(["id"]))
     merged = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     merged = checkpoint(merged.select("id", "vector", "label", "copies"))
 
-    sample = merged.orderBy(F.xxhash64("id")).limit(MAX_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    lengths = merged.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n")
+    common = {row.n for row in [*lengths.limit(1).collect(), *lengths.where(F.col("count") >= LEAST_CODED).collect()]}
     schema = StructType([*merged.schema, StructField("keys", ArrayType(IntegerType()))])
-    coded = checkpoint(merged.mapInArrow(_keys(*learn_codes(_units(sample, size.n), min_cosine)), schema))
-
-    keyed = coded.select("id", "label", F.posexplode("keys").alias("at", "key"))
-    crowds = keyed.groupBy("label", "at", "key").count().where("count > 1")
-    crowds = crowds.select("label", "at", "key", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = paired_blocks(keyed.join(crowds, ["label", "at", "key"])).drop("label")
-    groups = ["label", "at", "key", "one", "two"]
-    compared = placed.join(coded, "id").repartition(*groups).sortWithinPartitions(*groups)
-    found = checkpoint(compared.mapInArrow(_compare(min_cosine, size.n), "node bigint, near bigint, links bigint"))
-    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = components(found.select("node", "near"))
+    found, coded_lengths = [], []
+    for n in sorted(common):
+        own = merged.where(F.size("vector") == n)
+        sample = own.orderBy(F.xxhash64("id")).limit(MAX_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+        if codes := learn_codes(_units(sample), min_cosine):
+            coded = checkpoint(own.mapInArrow(_keys(*codes), schema))
+            found.append(_links(coded.select("id", "label", F.posexplode("keys").alias("at", "key")), coded, min_cosine, True))
+            coded_lengths.append(n)
+    rest = merged.where(~F.size("vector").isin(coded_lengths)).withColumn("keys", F.array(F.size("vector")))
+    if not rest.isEmpty():
+        found.append(_links(rest.select("id", "label", F.posexplode("keys").alias("at", "key")), rest, min_cosine, False))
+    if not found:
+        return _result(rows, None, id_column)
+    links = checkpoint(reduce(DataFrame.unionByName, found))
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+    roots = components(links.select("node", "near"))
     known = merged.join(counts.withColumnRenamed("node", "id"), "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
     known = known.select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("root"))
     return _result(rows, usable.join(known, ["label", "vector"]).select("id", "n_links", "root"), id_column)

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from metropanel.llm import vectors
 from tests.llm.rows import smallest_reachable
@@ -51,6 +52,31 @@ def test_links_are_found_among_vectors_with_a_strong_mean(spark):
     assert 0.99 * expected <= told <= expected + 2
 
 
+def expected_links(rows: list) -> list[tuple[int, int]]:
+    cosine = lambda x, y: np.dot(x, y) / np.linalg.norm(x) / np.linalg.norm(y)
+    return [(a[0], b[0]) for k, a in enumerate(rows) for b in rows[:k] if a[2] == b[2] and len(a[1]) == len(b[1]) and cosine(a[1], b[1]) >= 0.98]
+
+
+@pytest.mark.parametrize("codes", [256, 4])
+def test_rare_lengths_and_vectors_without_codes_are_compared_with_all(spark, monkeypatch, codes):
+    """A strong mean needs more than four codes, so none are used then; blocks of seven cut all buckets."""
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(vectors, "MAX_CODES", codes)
+    random = np.random.default_rng(2)
+    rows = []
+    for size, count in ((32, 60), (5, 25), (3, 20)):
+        for k in range(count):
+            base = np.eye(size)[0] * 3 + random.normal(size=size) * (0.25 if k % 2 else 1)
+            rows.append([len(rows), base.tolist(), 1])
+    rows.append([900, rows[70][1], 1])
+    links = expected_links(rows)
+    found = vectors.near_vectors(table(spark, [*rows, rows[0], rows[0]])).collect()
+    assert len(found) == len(rows) + 2
+    told = {row.vec_id: (row.n_links, row.component_id) for row in found}
+    roots = smallest_reachable([row[0] for row in rows], links)
+    assert told == {key: (sum(key in link for link in links), root) for key, root in roots.items()}
+
+
 def test_rows_without_ids_and_no_rows(spark):
     found = vectors.near_vectors(table(spark, [[None, [1.0, 2.0], 1], [None, [5.0, -2.0], 1], [3, [1.0, 2.0], 1]])).collect()
     assert len(found) == 3
