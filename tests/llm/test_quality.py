@@ -14,6 +14,14 @@ def test_scores_agree_with_held_out_labels(spark, data_root):
     assert right > 0.9
 
 
+def test_few_labels_of_bad_quality_still_reject(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").where("quality IS NOT NULL")
+    few = labels.where("quality = 1").unionByName(labels.where("quality = 0").orderBy(F.xxhash64("doc_id")).limit(7))
+    told = {(r.quality, r.kept): r["count"] for r in quality.score_quality(docs, few).join(labels, "doc_id").groupBy("quality", "kept").count().collect()}
+    assert told[0, False] > told.get((0, True), 0) and told.get((1, False), 0) < 0.02 * told[1, True]
+
+
 def test_odd_rows_and_missing_labels(spark):
     none = spark.createDataFrame([], "doc_id bigint, quality int")
     rows = odd_rows()
