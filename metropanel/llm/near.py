@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metropanel.llm.arrays import LOWER, NOT_SPACE, hash_spans, key_groups, mix, ranges, smallest_linked, text_slices, words
-from metropanel.llm.components import checkpoint, components, paired_blocks
+from metropanel.llm.components import checkpoint, components
 from metropanel.llm.workers import ship_library
 
 SHINGLE_WORDS = 5
@@ -23,6 +23,8 @@ MANTISSA = 10
 SLACK = 4.5
 #: Rows and bytes of text of the blocks in which sets are compared.
 BLOCK_ROWS, BLOCK_BYTES = 1000, 8 << 20
+#: Members of a large neighbourhood that all its others are compared with first.
+PIVOTS = 8
 
 SKETCH = "id bigint, n_shingles bigint, signature binary, registers binary, bytes bigint"
 
@@ -195,6 +197,67 @@ def _confirm(threshold_percent: int):
     return run
 
 
+def _match_pivots(threshold_percent: int):
+    """Link the texts of each block with those of its pivots that have enough shingles in common."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts, _ in key_groups(batches, ["root", "block"], 1 << 30):
+            ids, pivot = table["id"].to_numpy(), table["pivot"].to_numpy()
+            texts = table["text"].combine_chunks()
+            for a, b in zip(starts[:-1], starts[1:]):
+                pivots = [(ids[k], _sets(texts.slice(k, 1))) for k in a + np.flatnonzero(pivot[a:b])]
+                for first, last, data, offsets in text_slices(texts.slice(a, b - a)):
+                    row, found = shingles(data, offsets)
+                    n = np.bincount(row, minlength=last - first)
+                    for near, members in pivots:
+                        at = np.minimum(np.searchsorted(members, found), len(members) - 1)
+                        shared = np.bincount(row[members[at] == found], minlength=last - first)
+                        linked = 100 * shared >= threshold_percent * (n + len(members) - shared)
+                        nodes = ids[a + first : a + last][linked]
+                        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.full(len(nodes), near))], ["node", "near"])
+
+    return run
+
+
+def _blocks(which: Column) -> Column:
+    """Number of blocks that the chosen members of a group fill."""
+    rows, size = F.count(F.when(which, 1)), F.coalesce(F.sum(F.when(which, F.col("bytes"))), F.lit(0))
+    return F.ceil(F.greatest(rows / BLOCK_ROWS, size / BLOCK_BYTES)).cast("int")
+
+
+def _confirmed(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Return links (node, near) that connect all texts of a neighbourhood that real links connect.
+
+    ``members`` has id, root and bytes. A neighbourhood of one block is compared in one task. In a
+    larger one every text first meets a few pivots. Texts that these connect need no comparison
+    with each other, so the largest such set only meets the blocks of the rest, and those
+    meet each other: work grows with the size of the group times that of the rest.
+    """
+    members = checkpoint(members.join(members.groupBy("root").agg(_blocks(F.lit(True)).alias("blocks")), "root"))
+    large = members.where("blocks > 1")
+    joined, links = members.withColumn("joined", F.lit(False)), None
+    if not large.isEmpty():
+        order = Window.partitionBy("root").orderBy(F.xxhash64("id"), "id")
+        pivots = large.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS)
+        dealt = large.select("id", "root", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("pivot"))
+        dealt = dealt.unionByName(pivots.select("id", "root", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("pivot")))
+        met = texts.join(dealt, "id").repartition("root", "block").sortWithinPartitions("root", "block")
+        links = components(met.mapInArrow(_match_pivots(percent), "node bigint, near bigint"))
+        sets = large.join(links.select(F.col("node").alias("id"), F.col("root").alias("set")), "id", "left").select("id", "root", F.coalesce("set", "id").alias("set"))
+        largest = sets.groupBy("root", "set").count().groupBy("root").agg(F.max_by("set", F.struct("count", "set")).alias("set"))
+        joined = members.join(sets.join(largest, ["root", "set"]).select("id", F.lit(True).alias("joined")), "id", "left").fillna(False, "joined")
+        joined = checkpoint(joined)
+
+    sides = joined.groupBy("root").agg(_blocks(~F.col("joined")).alias("rest"), _blocks(F.col("joined")).alias("held")).where("rest > 0")
+    block = F.when(F.col("joined"), F.col("rest") + F.pmod(F.xxhash64("id"), F.greatest("held", F.lit(1)))).otherwise(F.pmod(F.xxhash64("id"), "rest"))
+    meets = F.explode(F.sequence(F.lit(0), F.when(F.col("joined"), F.col("rest")).otherwise(F.col("rest") + F.col("held")) - 1))
+    placed = joined.join(sides, "root").withColumn("block", block.cast("int")).withColumn("other", meets)
+    placed = placed.where("rest + held = 1 OR other != block").select("id", "root", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    compared = texts.join(placed, "id").repartition("root", "one", "two").sortWithinPartitions("root", "one", "two")
+    found = compared.mapInArrow(_confirm(percent), "node bigint, near bigint")
+    return found if links is None else found.unionByName(links.select("node", F.col("root").alias("near")))
+
+
 def _sets(text: pa.Array) -> np.ndarray:
     return next(shingles(data, offsets)[1] for _, _, data, offsets in text_slices(text))
 
@@ -235,8 +298,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     id joins the component of an equal text and is otherwise alone, with a null component_id.
 
     Equal sets are first merged into one. Sketches then form neighbourhoods that hold every
-    likely link, passing on no more pairs than rows; a large one is cut into blocks, and each
-    two blocks are compared in full by a task of their own.
+    likely link, passing on no more pairs than rows, and full sets are compared within them.
     """
     ship_library(docs.sparkSession)
     threshold = percent / 100
@@ -253,11 +315,8 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     around = components(likely)
 
     around = checkpoint(around.unionByName(around.select(F.col("root").alias("node"), "root").distinct()))
-    sized = around.join(sets.select(F.col("first").alias("node"), F.col("of.bytes").alias("bytes")), "node")
-    blocks = sized.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
-    placed = paired_blocks(around.join(blocks, "root").withColumnRenamed("node", "id")).select("id", "root", "one", "two")
-    compared = texts.join(placed, "id").repartition("root", "one", "two").sortWithinPartitions("root", "one", "two")
-    links = components(compared.mapInArrow(_confirm(percent), "node bigint, near bigint"))
+    members = around.join(sets.select(F.col("first").alias("node"), F.col("of.bytes").alias("bytes")), "node").withColumnRenamed("node", "id")
+    links = components(_confirmed(texts, members, percent))
 
     roots = sets.select("signature", "first").join(links.withColumnRenamed("node", "first"), "first", "left")
     roots = roots.select("signature", F.coalesce("root", "first").alias("component_id"))
@@ -269,9 +328,15 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85) -> DataFrame:
-    """Return the rows of ``docs``, with all their columns, that are the first of their component."""
-    kept = near_copies(docs, id_column, text_column, percent).where("kept").select(F.col(id_column).alias("__id"))
-    return docs.join(kept, docs[id_column].eqNullSafe(F.col("__id")), "left_semi")
+    """Return the rows of ``docs``, with all their columns, that are the first of their component.
+
+    Rows without an id take part under a number drawn from their text, so that one of their
+    copies stays too. Ids should be unique; rows that repeat one stay or go together.
+    """
+    drawn = F.xxhash64(F.col(text_column)).bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    known = docs.withColumn("__id", F.coalesce(F.col(id_column).cast("bigint"), drawn))
+    kept = near_copies(known, "__id", text_column, percent).where("kept").select("__id")
+    return known.join(kept, "__id", "left_semi").select(docs.columns)
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,3 +70,27 @@ def test_large_neighbourhoods_are_compared_block_by_block(spark, monkeypatch):
     rows = [(k, edited(text, 1, k)) for k in range(1, 60)]
     found = near.near_copies(documents(spark, rows)).collect()
     assert {row.component_id for row in found} == {1}
+
+
+def test_members_far_from_all_pivots_are_still_linked(spark, monkeypatch):
+    """A chain of texts in one neighbourhood, each linked with the next ones only, beside a tight group."""
+    monkeypatch.setattr(near, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(near, "PIVOTS", 2)
+    words = prose(1, 700)[0].split(" ")
+    rows = [(k, " ".join(words[10 * k : 10 * k + 200])) for k in range(50)]
+    rows += [(100 + k, edited(" ".join(words[:200]), 1, 3 * k)) for k in range(30)]
+    rows += [(200, " ".join(words[300:500:2]))]
+    sets = {key: shingle_set(text) for key, text in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    texts = documents(spark, rows).selectExpr("doc_id AS id", "text")
+    members = texts.selectExpr("id", "bigint(0) AS root", "bigint(length(text)) AS bytes")
+    found = [(row.node, row.near) for row in near._confirmed(texts, members, 85).collect()]
+    assert smallest_reachable(list(sets), found) == smallest_reachable(list(sets), links)
+
+
+def test_one_of_near_copies_without_ids_stays(spark):
+    text = prose(1, 300)[0]
+    rows = [(None, edited(text, 1, k)) for k in range(3)] + [(None, "another text"), (7, prose(2, 50)[1]), (None, None)]
+    left = near.without_near_copies(documents(spark, rows))
+    assert left.columns == documents(spark, []).columns
+    assert sorted(len((row.text or "").split()) > 200 for row in left.collect()) == [False, False, False, True]
