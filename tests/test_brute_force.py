@@ -123,6 +123,5 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     raw = feeds.table("sales_tracker")
     one = newest_revisions(typed_rows(raw.coalesce(1)))
     many = newest_revisions(typed_rows(raw.repartition(13)))
-    a = pd.DataFrame(one.collect()).sort_values([0, 7]).reset_index(drop=True)
-    b = pd.DataFrame(many.collect()).sort_values([0, 7]).reset_index(drop=True)
+    a, b = (pd.DataFrame(df.collect(), columns=df.columns).sort_values(["table_id", "month"], ignore_index=True) for df in (one, many))
     pd.testing.assert_frame_equal(a, b)
