@@ -25,6 +25,10 @@ LOG = "version bigint, part string, folder string, columns string, batch string"
 #: copy keeps values that a folder's name can't tell apart, such as null and an empty text.
 PART = "part"
 
+#: Folders that the markets of a report section are dealt to. A folder for each market would
+#: take a small file for each, so that writing would grow with the number of markets, not of rows.
+SECTION_PARTS = 32
+
 
 class Tables:
     """The published tables below one folder."""
@@ -54,12 +58,12 @@ class Tables:
     def has_batch(self, name: str, batch: str) -> bool:
         return not self._log(name).where(F.col("batch") == batch).isEmpty()
 
-    def _write(self, df: DataFrame, name: str, part: Column | None, parts: bool, batch: str | None) -> None:
+    def _write(self, df: DataFrame, name: str, part: Column | None, parts: bool, batch: str | None, order: tuple[str, ...] = ()) -> None:
         version = self.version(name) + 1
         folder = f"{self.root}/{name}/{version:08d}-{uuid4().hex}"
         writer = df.write
         if part is not None:
-            writer = df.withColumn(PART, part.cast("string")).hint("rebalance", PART).write.partitionBy(PART)
+            writer = df.withColumn(PART, part.cast("string")).hint("rebalance", PART).sortWithinPartitions(PART, *order).write.partitionBy(PART)
         writer.option("maxRecordsPerFile", 5_000_000).parquet(folder)
         written: list[str | None] = [None]
         if parts:
@@ -70,9 +74,12 @@ class Tables:
     def _load(self, folder: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(T.StructType([*schema.fields, T.StructField(PART, T.StringType())])).parquet(folder)
 
-    def publish(self, df: DataFrame, name: str, part: Column | None = None, batch: str | None = None) -> None:
-        """Replace the whole table by ``df``, split into a folder for each value of ``part`` if there is one."""
-        self._write(df, name, part, False, batch)
+    def publish(self, df: DataFrame, name: str, part: Column | None = None, batch: str | None = None, order: tuple[str, ...] = ()) -> None:
+        """Replace the whole table by ``df``, split into a folder for each value of ``part`` if there is one.
+
+        The files of a split table are sorted by the columns ``order``.
+        """
+        self._write(df, name, part, False, batch, order)
 
     def replace_parts(self, df: DataFrame, name: str, part: Column, batch: str | None = None) -> None:
         """Replace only the parts that ``df`` has rows of; ``part`` is never null.
@@ -110,5 +117,9 @@ def work_store(spark: SparkSession, source: str) -> Tables:
 
 
 def publish_section(store: Tables, name: str, df: DataFrame) -> None:
-    """Write a report section as a table split by market."""
-    store.publish(df, name, F.col("geo_id"))
+    """Write a report section as a table split by market.
+
+    All rows of a market are in one of SECTION_PARTS folders. Its files are sorted by market,
+    so that a filter on ``geo_id`` skips the blocks of the others.
+    """
+    store.publish(df, name, F.pmod(F.xxhash64("geo_id"), F.lit(SECTION_PARTS)), order=("geo_id",))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metropanel.schemas import PUBLISHED_TABLES
-from metropanel.sources.tables import Tables, publish_section
+from metropanel.sources.tables import SECTION_PARTS, Tables, publish_section
 
 
 def rows(df):
@@ -47,6 +47,17 @@ def test_a_section_keeps_blank_and_missing_markets_and_its_column_order(spark, t
     assert store.read("empty").count() == 0
 
 
+def test_many_markets_share_few_folders_and_none_is_split(spark, tmp_path):
+    store = Tables(spark, str(tmp_path))
+    df = spark.range(3000).select((F.col("id") % 300).cast("string").alias("geo_id"), "id")
+    publish_section(store, "section", df)
+    assert rows(store.read("section")) == rows(df)
+    folders = F.regexp_extract(F.input_file_name(), "part=([^/]*)/", 1)
+    placed = store.read("section").select("geo_id", folders.alias("folder")).distinct().collect()
+    assert len(placed) == 300
+    assert 1 < len({row.folder for row in placed}) <= SECTION_PARTS
+
+
 def test_missing_tables_are_created_and_others_stay(spark, tmp_path):
     store = Tables(spark, str(tmp_path))
     store.publish(spark.createDataFrame([("1", "a")], "geo_id string, geo_name string"), "market_lookup")
