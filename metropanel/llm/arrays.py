@@ -9,7 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at a time; one longer text is taken alone and whole.
-SLICE_BYTES = 4 << 20
+#: Arrays over its characters, words or tokens take up to fifty times as much, and a worker
+#: keeps the memory of its largest slice.
+SLICE_BYTES = 1 << 20
 
 #: Maps A-Z to a-z and leaves every other byte, so UTF-8 sequences stay as they are.
 LOWER = np.arange(256, dtype=np.uint8)

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -42,3 +43,16 @@ def test_every_code_point_splits_as_in_the_published_tokeniser():
 
 def test_no_rows_give_no_rows(spark):
     assert bpe.token_digests(documents(spark, []), bpe.default_ranks()).count() == 0
+
+
+def test_memory_follows_a_slice_and_not_the_batch():
+    ranks = bpe.read_ranks(bpe.default_ranks())
+    pieces, sizes = bpe.Pieces(ranks), np.ones(len(ranks), np.int64)
+    texts = pa.array(["to be or not to be " * 50] * 8_000)
+    bpe.character_classes()
+    tracemalloc.start()
+    rows = sum(last - first for first, last, *_ in bpe._encoded(texts, pieces, sizes))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 8_000
+    assert peak < 80 << 20
