@@ -6,8 +6,10 @@ import hashlib
 import json
 import os
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 from uuid import uuid4
 
 import numpy as np
@@ -98,7 +100,10 @@ def align(a: list[int], b: list[int], a_tokens: list[bytes], b_tokens: list[byte
             ahead -= len(b_parts[j])
         else:
             i, j = i + 1, j + 1
-            groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
+            if i - a_from == 1 == j - b_from:
+                groups.append(f"{a[a_from]}|{b[b_from]}")
+            else:
+                groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
             if i == len(a):
                 return groups, links
             a_from, b_from = i, j
@@ -114,17 +119,18 @@ class Windows(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.pairs: dict[tuple[int, int], int] = {}
+        # A pair that is looked up for the first time gets the next number.
+        self.pairs: defaultdict[tuple[int, int], int] = defaultdict(count().__next__)
         self.groups: list[str] = []
         self.n_groups, self.links, self.first = array("i"), array("i"), array("q", [0])
 
     def __missing__(self, key: tuple[bytes, bytes]) -> int:
-        found = align(*(np.frombuffer(ids, np.uint32).tolist() for ids in key), *self.tokens)
+        found = align(*[memoryview(ids).cast("I").tolist() for ids in key], *self.tokens)
         # A window of unequal bytes has no groups, which marks its text.
         groups, links = found or ([], [])
         self.groups.append(";".join(groups))
         self.n_groups.append(len(groups))
-        self.links.extend(self.pairs.setdefault(pair, len(self.pairs)) for pair in links)
+        self.links.extend(map(self.pairs.__getitem__, links))
         self.first.append(len(self.links))
         self[key] = number = len(self.groups) - 1
         return number

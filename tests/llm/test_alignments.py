@@ -1,8 +1,10 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -72,3 +74,16 @@ def test_very_long_texts_and_no_rows(spark):
     found = {row.doc_id: row for row in alignments.align_texts(documents(spark, rows), *PATHS).collect()}
     assert all(found[key].n_links >= found[key].n_a > 0 for key in found)
     assert alignments.align_texts(documents(spark, []), *PATHS).count() == 0
+
+
+def test_memory_follows_a_slice_and_not_the_batch(monkeypatch):
+    monkeypatch.setattr(alignments.SparkFiles, "get", lambda name: os.path.join(FOLDER, name))
+    run = alignments._align(alignments.BYTE_FILE, alignments.PIECE_FILE)
+    alignments._on_worker(alignments.BYTE_FILE, alignments.PIECE_FILE)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8_000)), pa.array(["to be or not to be " * 50] * 8_000)], ["id", "text"])
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in run(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 8_000
+    assert peak < 120 << 20
