@@ -23,13 +23,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "near"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Tell whether each node has only larger neighbours, or a single one."""
+    both = F.array(F.struct("node", "near"), F.struct(F.col("near").alias("node"), F.col("node").alias("near")))
+    ends = edges.select(F.inline(both)).groupBy("node").agg(F.min("near").alias("least"), F.max("near").alias("most"))
+    return ends.where("least < node AND least < most").isEmpty()
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
-    """Add to each edge the smallest node that its ``node`` touches."""
-    return edges.join(edges.groupBy("node").agg(F.min("near").alias("least")), "node")
+    """Return (node, least): each node's smallest neighbour among the smaller ones."""
+    return edges.groupBy("node").agg(F.min("near").alias("least"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -38,22 +41,16 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has the bigint columns node and near; direction, repeats and links of a node
     with itself don't matter, links with a null end are left out. The root is the smallest
     node reachable. Roots themselves are not among the nodes returned. Each step moves only
-    pairs of ids, and no node's links are gathered in one place.
+    pairs of ids, and no node's links are gathered in one place. Steps end as soon as every
+    link leads to a root: with many partitions, each one leaves many small shuffle files.
     """
     edges = checkpoint(
         links.where("node != near").select(F.greatest("node", "near").alias("node"), F.least("node", "near").alias("near")).distinct()
     )
-    before = _state(edges)
-    while before[0]:
-        both = edges.unionByName(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
-        large = _nearest(both).where("near > node").select(F.col("near").alias("node"), F.least("node", "least").alias("near"))
-        small = _nearest(large.distinct())
-        stars = small.where("near != least").select(F.col("near").alias("node"), F.col("least").alias("near"))
-        edges = checkpoint(stars.unionByName(small.select("node", F.col("least").alias("near"))).distinct())
-        after = _state(edges)
-        if after == before:
-            break
-        before = after
+    while not _are_stars(edges):
+        large = edges.join(_nearest(edges).withColumnRenamed("node", "near"), "near", "left").select("node", F.coalesce("least", "near").alias("near"))
+        small = F.array(F.struct("node", F.col("least").alias("near")), F.struct(F.col("near").alias("node"), F.col("least").alias("near")))
+        edges = checkpoint(large.join(_nearest(large), "node").select(F.inline(small)).where("node != near").distinct())
     return edges.select("node", F.col("near").alias("root"))
 
 

@@ -2,7 +2,7 @@ import hashlib
 from collections import defaultdict
 
 import corpus_pipeline
-from metropanel.llm import exact, near
+from metropanel.llm import components, exact, near
 from tests.llm.rows import documents, edited, odd_rows, prose, smallest_reachable
 
 
@@ -94,3 +94,19 @@ def test_one_of_near_copies_without_ids_stays(spark):
     left = near.without_near_copies(documents(spark, rows))
     assert left.columns == documents(spark, []).columns
     assert sorted(len((row.text or "").split()) > 200 for row in left.collect()) == [False, False, False, True]
+
+
+def test_components_take_no_step_once_all_links_lead_to_roots(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "checkpoint", lambda df: stored.append(df) or df.checkpoint())
+    links = spark.createDataFrame([(5, 1), (7, 1), (1, 5), (9, 8), (4, 4), (None, 1)], "node bigint, near bigint")
+    assert sorted(map(tuple, components.components(links).collect())) == [(5, 1), (7, 1), (9, 8)]
+    assert len(stored) == 1
+
+
+def test_components_of_long_chains_and_hubs(spark):
+    chain = [(k, k + 1) for k in range(100, 160)]
+    hub = [(99, k) for k in range(10, 40)]
+    found = components.components(spark.createDataFrame(chain + hub, "node bigint, near bigint")).collect()
+    expected = [(k, 100) for k in range(101, 161)] + [(k, 10) for k in [*range(11, 40), 99]]
+    assert sorted(map(tuple, found)) == sorted(expected)
